@@ -1,0 +1 @@
+"""Jobs over the hero-sheet and invoice-line tables, built from the operators."""
