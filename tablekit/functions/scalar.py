@@ -35,13 +35,12 @@ def parse_date(c: Column | str, fmt: str | None = None, *, strict: bool = True)
     if fmt is None:
         parsed = F.to_date(F.try_to_timestamp(c)) if strict else F.to_date(c)
     else:
-        parsed = F.to_date(F.try_to_timestamp(c, F.lit(fmt)))
+        parsed = F.try_to_date(c, fmt)
     if not strict:
         return parsed
-    return F.when(
-        c.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("unparsable date text: "), c.cast("string"))),
-    ).otherwise(parsed)
+    # parsed is evaluated once: the error branch runs only where it is NULL
+    failure = F.raise_error(F.concat(F.lit("unparsable date text: "), c.cast("string")))
+    return F.coalesce(parsed, F.when(c.isNotNull(), failure))
 
 
 def parse_invoice_day(c: Column | str = "invoice_date", *, strict: bool = True) -> Column:

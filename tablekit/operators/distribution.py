@@ -32,6 +32,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablekit.functions.scalar import count_below
+
 DEFAULT_BUCKETS = 1024
 
 
@@ -66,14 +68,14 @@ def exact_quantiles(
     stats = counts.agg(
         F.min(t).alias("tmin"), F.max(t).alias("tmax"), F.sum("c").alias("n")
     ).select(F.struct("tmin", "tmax", "n").alias("s")).scalar()
-    tmin, tmax, n = stats.getField("tmin"), stats.getField("tmax"), stats.getField("n")
-    span = tmax - tmin
+    span = F.col("_s.tmax") - F.col("_s.tmin")
     bucket = (
-        F.when(span > 0, F.least(F.floor((t - tmin) / span * F.lit(buckets)), F.lit(buckets - 1)))
+        F.when(span > 0, F.least(F.floor((t - F.col("_s.tmin")) / span * F.lit(buckets)),
+                                 F.lit(buckets - 1)))
         .otherwise(F.lit(0))
         .cast("int")
     )
-    keyed = counts.withColumn("bucket", bucket)
+    keyed = counts.withColumn("_s", stats).withColumn("bucket", bucket).drop("_s")
 
     sizes = keyed.groupBy("bucket").agg(F.sum("c").alias("bc"))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -82,11 +84,14 @@ def exact_quantiles(
     rows = [(i, float(f), f.numerator, f.denominator) for i, f in enumerate(fracs)]
     wanted = spark.createDataFrame(rows, "q_index int, q double, num long, den long")
     # ceil(num * n / den) in exact integer arithmetic on decimals
+    n = F.col("_s.n")
     n_dec = n.cast("decimal(38,0)")
     num, den = F.col("num").cast("decimal(38,0)"), F.col("den").cast("decimal(38,0)")
     a = n_dec * num + (den - F.lit(1))
     rank = F.greatest(F.lit(1).cast("long"), ((a - a % den) / den).cast("long"))
-    targets = wanted.where(n > 0).select("q_index", "q", rank.alias("r"))
+    targets = (
+        wanted.withColumn("_s", stats).where(n > 0).select("q_index", "q", rank.alias("r"))
+    )
     located = offsets.join(
         F.broadcast(targets),
         (F.col("r") > F.col("off")) & (F.col("r") <= F.col("off") + F.col("bc")),
@@ -170,29 +175,39 @@ def histogram(
     so it agrees with the listed edges exactly.
     """
     vals = known_values(df, col)
-    stats = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n"))
-    s = stats.select(F.struct("lo", "hi", "n").alias("s")).scalar()
-    lo0, hi0, n = s.getField("lo"), s.getField("hi"), s.getField("n")
+    lo0, hi0 = F.col("lo0"), F.col("hi0")
     pad = F.when(lo0 == 0, F.lit(0.001)).otherwise(F.abs(lo0) * F.lit(0.001))
     lo = F.when(lo0 == hi0, lo0 - pad).otherwise(lo0)
     hi = F.when(lo0 == hi0, hi0 + pad).otherwise(hi0)
     width = (hi - lo) / F.lit(float(bins))
-
-    def edge(k) -> Column:
-        return lo + k * width
-
-    inner = F.lit(0)
-    for k in range(1, bins):
-        inner = inner + (F.col("v") > edge(F.lit(float(k)))).cast("int")
-    counted = vals.select(inner.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias(count_name))
+    params = (
+        vals.agg(F.min("v").alias("lo0"), F.max("v").alias("hi0"), F.count(F.lit(1)).alias("n"))
+        .select(lo.alias("lo"), width.alias("w"), "n")
+        .select(F.struct(
+            "lo", "w", "n",
+            F.array(*[F.col("lo") + F.lit(float(k)) * F.col("w") for k in range(1, bins)]).alias("edges"),
+        ).alias("h"))
+        .scalar()
+    )
+    binned = vals.withColumn("_h", params).select(
+        count_below(F.col("v"), F.col("_h.edges"), size=bins - 1).alias("bin")
+    )
+    counted = binned.groupBy("bin").agg(F.count(F.lit(1)).alias(count_name))
     spark = df.sparkSession
-    all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin")).where(n > 0)
+    all_bins = (
+        spark.range(bins)
+        .select(F.col("id").cast("int").alias("bin"))
+        .withColumn("_h", params)
+        .where(F.col("_h.n") > 0)
+    )
+    edge = F.col("_h.lo") + F.col("bin").cast("double") * F.col("_h.w")
+    next_edge = F.col("_h.lo") + (F.col("bin").cast("double") + 1) * F.col("_h.w")
     return (
         all_bins.join(counted, "bin", "left")
         .select(
             "bin",
-            edge(F.col("bin").cast("double")).alias("lower"),
-            edge(F.col("bin").cast("double") + 1).alias("upper"),
+            edge.alias("lower"),
+            next_edge.alias("upper"),
             F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name),
         )
     )

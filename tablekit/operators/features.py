@@ -74,13 +74,17 @@ def flag_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5, sentinel=N
                   *, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``<col>_out`` for each column: 0 inside the fences (ends included),
     else 1; NaN and NULL are outside."""
-    flags = {}
+    out = df
     for c in cols:
         fences = fence_row(df, c, k, sentinel, buckets=buckets).select(
             F.struct("lower", "upper").alias("f")).scalar()
-        inside = quoted(c).between(fences.getField("lower"), fences.getField("upper"))
-        flags[f"{c}_out"] = F.when(inside, F.lit(0)).otherwise(F.lit(1))
-    return df.withColumns(flags)
+        inside = quoted(c).between(F.col("_fences.lower"), F.col("_fences.upper"))
+        out = (
+            out.withColumn("_fences", fences)
+            .withColumn(f"{c}_out", F.when(inside, F.lit(0)).otherwise(F.lit(1)))
+            .drop("_fences")
+        )
+    return out
 
 
 def threshold_index(df: DataFrame, col: str, thresholds: Sequence[float] | Column,
@@ -130,24 +134,19 @@ def band_counts(df: DataFrame, col: str, bands: DataFrame, impute=None, *,
     )
 
 
-def standardize_column(df: DataFrame, col: str, with_mean: bool = False,
-                       with_std: bool = True) -> Column:
-    """``col`` scaled by the sample standard deviation of its non-NULL values
-    (and centred on the mean with ``with_mean``). A zero or undefined
-    deviation gives 0.0; NULL stays NULL."""
+def standardize(df: DataFrame, col: str, out: str, with_mean: bool = False,
+                with_std: bool = True) -> DataFrame:
+    """Add ``out``: ``col`` scaled by the sample standard deviation of its
+    non-NULL values, without centring by default (``with_mean`` subtracts the
+    mean first). A zero or undefined deviation gives 0.0; NULL stays NULL."""
     c = quoted(col).cast("double")
     stats = df.agg(F.stddev_samp(c).alias("s"), F.avg(c).alias("m")).select(
         F.struct("s", "m").alias("st")).scalar()
-    s, m = stats.getField("s"), stats.getField("m")
+    s, m = F.col("_scale.s"), F.col("_scale.m")
     centred = c - m if with_mean else c
-    if not with_std:
-        return centred
-    scaled = F.when(s.isNull() | (s == 0), F.lit(0.0)).otherwise(centred / s)
-    return F.when(c.isNull(), F.lit(None).cast("double")).otherwise(scaled)
-
-
-def standardize(df: DataFrame, col: str, out: str, with_mean: bool = False,
-                with_std: bool = True) -> DataFrame:
-    """Add ``out``: ``col`` scaled to unit sample standard deviation, without
-    centring by default."""
-    return df.withColumn(out, standardize_column(df, col, with_mean, with_std))
+    if with_std:
+        scaled = F.when(s.isNull() | (s == 0), F.lit(0.0)).otherwise(centred / s)
+        value = F.when(c.isNull(), F.lit(None).cast("double")).otherwise(scaled)
+    else:
+        value = centred
+    return df.withColumn("_scale", stats).withColumn(out, value).drop("_scale")

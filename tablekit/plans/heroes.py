@@ -408,7 +408,7 @@ def enrich_heroes(heroes: DataFrame, bands: DataFrame) -> DataFrame:
         "heavy": features.binarize_column(w, HEAVY_POUNDS),
     })
     enriched = with_band_label(enriched, bands, w, "weight_band")
-    return enriched.withColumn("scaled_weight", features.standardize_column(heroes, "weight"))
+    return features.standardize(enriched, "weight", "scaled_weight")
 
 
 def hero_weight_features(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

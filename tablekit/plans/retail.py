@@ -449,7 +449,7 @@ WEEKLY_COUNTRY_MONITOR_SQL = _monitor_sql()
 
 def approx_trailing_activity(sales: DataFrame, as_of: dt.date = AS_OF, by: str = "country",
                              weeks: Sequence[int] = MONITOR_WEEKS,
-                             relative_sd: float = 0.01) -> DataFrame:
+                             relative_sd: float = 0.04) -> DataFrame:
     """``trailing_activity`` with distinct customers and invoices estimated by
     HyperLogLog++ sketches (relative standard error ``relative_sd``): one
     aggregation pass with fixed-size state per group, for inputs too large to
