@@ -449,20 +449,26 @@ WEEKLY_COUNTRY_MONITOR_SQL = _monitor_sql()
 
 def approx_trailing_activity(sales: DataFrame, as_of: dt.date = AS_OF, by: str = "country",
                              weeks: Sequence[int] = MONITOR_WEEKS,
-                             relative_sd: float = 0.04) -> DataFrame:
+                             lg_config_k: int = 12) -> DataFrame:
     """``trailing_activity`` with distinct customers and invoices estimated by
-    HyperLogLog++ sketches (relative standard error ``relative_sd``): one
-    aggregation pass with fixed-size state per group, for inputs too large to
-    count exactly. Sales stay exact."""
+    HyperLogLog sketches: one aggregation pass with fixed-size state per
+    group (2^``lg_config_k`` buckets, relative standard error about
+    1.04 / sqrt(2^lg_config_k), 1.6% by default), for inputs too large to
+    count exactly. The sketches keep exact lists while a group is small, so
+    small counts, and an empty window's 0, come out exact. Sales stay exact.
+    """
     conds = trailing_windows(as_of, weeks)
     names = list(conds)
+
+    def estimate(c: Column, value: str) -> Column:
+        sketch = F.hll_sketch_agg(F.when(c, F.col(value)), lg_config_k)
+        return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long")
+
     report = sales.groupBy(by).agg(
-        *[F.approx_count_distinct(F.when(c, F.col("customer_id")), relative_sd).alias(f"customers_{w}")
-          for w, c in conds.items()],
+        *[estimate(c, "customer_id").alias(f"customers_{w}") for w, c in conds.items()],
         *[money(F.coalesce(F.sum(F.when(c, F.col("amount"))), F.lit(0))).alias(f"sales_{w}")
           for w, c in conds.items()],
-        *[F.approx_count_distinct(F.when(c, F.col("invoice")), relative_sd).alias(f"invoices_{w}")
-          for w, c in conds.items()],
+        *[estimate(c, "invoice").alias(f"invoices_{w}") for w, c in conds.items()],
     )
     return report.orderBy(F.desc(f"sales_{names[-1]}"))
 

@@ -6,51 +6,73 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # CSV dialect used on both sides of a round trip: RFC 4180 quoting (a quote
-# inside a field is doubled), NULL as an empty unquoted field, empty text as
-# a quoted empty field, and white space kept exactly as stored.
+# inside a field is doubled) and white space kept exactly as stored. NULL is
+# written as an empty unquoted field and empty text as a quoted empty field.
+# Reading maps only an unquoted empty field to NULL: the reader's own NULL
+# marker is set to a control character that exported text does not hold,
+# because Spark would otherwise read the quoted empty field as NULL too.
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001", "emptyValue": ""}
 
 
 def read_csv(
     spark: SparkSession,
     path: str,
-    schema: str | None = None,
+    schema: str | StructType | None = None,
     *,
     multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header row.
 
-    With ``schema`` the columns are matched to the header by name and typed as
-    declared, which skips the extra inference pass over the data; without it
-    Spark infers the types from the data. ``multi_line`` admits quoted fields
-    holding line breaks, at the price of reading each file in one task.
+    With ``schema`` every declared column is taken from the header column of
+    the same name, wherever it stands, and typed as declared; text that does
+    not convert (say ``abc`` in an integer column) fails the read instead of
+    becoming NULL. Without it Spark infers the types from the data, at the
+    cost of an extra pass. ``multi_line`` admits quoted fields holding line
+    breaks, at the price of reading each file in one task.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST")
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("mode", "FAILFAST")
     if multi_line:
         reader = reader.option("multiLine", "true")
     if schema is None:
-        reader = reader.option("inferSchema", "true")
-    else:
-        reader = reader.schema(schema).option("enforceSchema", "false")
-    return reader.csv(path)
+        return reader.option("inferSchema", "true").csv(path)
+    fields = schema if isinstance(schema, StructType) else spark.createDataFrame([], schema).schema
+    raw = reader.csv(path)
+    missing = [f.name for f in fields if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"CSV header lacks columns {missing}")
+    return raw.select(*[_typed(f) for f in fields])
+
+
+def _typed(field: StructField) -> Column:
+    text = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, StringType):
+        return text.alias(field.name)
+    value = text.try_cast(field.dataType)
+    failure = F.raise_error(
+        F.concat(F.lit(f"CSV column {field.name} holds text that is not "
+                       f"{field.dataType.simpleString()}: "), text)
+    )
+    return F.coalesce(value, F.when(text.isNotNull(), failure)).alias(field.name)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as CSV files with a header row in the dialect ``read_csv``
     reads back losslessly."""
-    df.write.options(**CSV_OPTIONS).mode(mode).csv(path)
+    df.write.options(**CSV_WRITE_OPTIONS).mode(mode).csv(path)
     return path
 
 
