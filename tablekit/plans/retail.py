@@ -78,8 +78,30 @@ def with_day_and_amount(lines: DataFrame, *, strict: bool = True) -> DataFrame:
 
 
 def prepared_sales(lines: DataFrame) -> DataFrame:
-    """Clean lines with their day and exact decimal amount."""
-    return with_day_and_amount(clean_sales(lines))
+    """Clean lines with their day, exact decimal amount and ``lines`` = 1.
+
+    The reports below accept these rows or the reduced rows of
+    ``invoice_sales``: both carry country, invoice, customer_id,
+    invoice_day, amount and a ``lines`` count.
+    """
+    return with_day_and_amount(clean_sales(lines)).withColumn("lines", F.lit(1).cast("long"))
+
+
+def invoice_sales(lines: DataFrame) -> DataFrame:
+    """Clean lines reduced to one row per (country, invoice, customer, time
+    text) with the exact amount and number of lines, and the day parsed once
+    per reduced row.
+
+    An invoice has many lines but one time, so the reduction (combined on the
+    map side before the shuffle) cuts the rows to about one per invoice and
+    the date text is parsed that many times instead of once per line. Every
+    distinct time text is still parsed, so unparsable text still fails.
+    """
+    reduced = clean_sales(lines).groupBy("country", "invoice", "customer_id", "invoice_date").agg(
+        F.sum(line_amount("quantity", "price")).alias("amount"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    return reduced.withColumn("invoice_day", parse_invoice_day("invoice_date"))
 
 
 def invalid_sales(lines: DataFrame) -> DataFrame:
@@ -231,12 +253,17 @@ FROM invoice_lines GROUP BY country
 def invoice_totals(spark: SparkSession, root: str) -> DataFrame:
     """One row per invoice over all raw lines: earliest day, smallest country,
     lines, units, exact amount, distinct customers and the cancellation mark."""
-    lines = with_day_and_amount(_lines(spark, root))
-    per_invoice = lines.groupBy("invoice").agg(
-        F.min("invoice_day").alias("invoice_day"),
-        F.min("country").alias("country"),
+    reduced = _lines(spark, root).groupBy("invoice", "invoice_date", "country", "customer_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("quantity").cast("long")).alias("units"),
+        F.sum(line_amount("quantity", "price")).alias("amount"),
+    )
+    dated = reduced.withColumn("invoice_day", parse_invoice_day("invoice_date"))
+    per_invoice = dated.groupBy("invoice").agg(
+        F.min("invoice_day").alias("invoice_day"),
+        F.min("country").alias("country"),
+        F.sum("lines").alias("lines"),
+        F.sum("units").alias("units"),
         money(F.sum("amount")).alias("amount"),
         F.count_distinct("customer_id").alias("customers"),
     )
@@ -273,7 +300,7 @@ def basket_size(sales: DataFrame, year: int = BASKET_YEAR, by: str = "country")
 
 def basket_size_by_country_2010(spark: SparkSession, root: str) -> DataFrame:
     """Average basket size per country in 2010, largest first."""
-    return basket_size(prepared_sales(_lines(spark, root)), BASKET_YEAR)
+    return basket_size(invoice_sales(_lines(spark, root)), BASKET_YEAR)
 
 
 BASKET_SIZE_BY_COUNTRY_2010_SQL = f"""
@@ -296,7 +323,7 @@ def country_period_metrics(spark: SparkSession, root: str, start=CURRENT_PERIOD[
                            end=CURRENT_PERIOD[1]) -> DataFrame:
     """Per-country sales, invoices and basket size over one inclusive range,
     by default the last six months."""
-    return period_metrics(prepared_sales(_lines(spark, root)), start, end)
+    return period_metrics(invoice_sales(_lines(spark, root)), start, end)
 
 
 COUNTRY_PERIOD_METRICS_SQL = f"""
@@ -354,7 +381,7 @@ def period_growth(sales: DataFrame, previous=PREVIOUS_PERIOD, current=CURRENT_PE
 def country_sales_growth(spark: SparkSession, root: str) -> DataFrame:
     """Per country, growth of sales and basket size from the previous six
     months to the last six months, ranked by sales growth."""
-    return period_growth(prepared_sales(_lines(spark, root)))
+    return period_growth(invoice_sales(_lines(spark, root)))
 
 
 COUNTRY_SALES_GROWTH_SQL = f"""
@@ -425,7 +452,7 @@ def trailing_activity(sales: DataFrame, as_of: dt.date = AS_OF, by: str = "count
 def weekly_country_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Per country: customers, sales and invoices over the last one, two and
     four weeks and the year to date, as of 2011-12-10."""
-    return trailing_activity(prepared_sales(_lines(spark, root)))
+    return trailing_activity(invoice_sales(_lines(spark, root)))
 
 
 def _monitor_sql() -> str:
@@ -475,7 +502,7 @@ def approx_trailing_activity(sales: DataFrame, as_of: dt.date = AS_OF, by: str =
 
 def approx_weekly_country_monitor(spark: SparkSession, root: str) -> DataFrame:
     """The weekly country monitor with sketched distinct counts."""
-    return approx_trailing_activity(prepared_sales(_lines(spark, root)))
+    return approx_trailing_activity(invoice_sales(_lines(spark, root)))
 
 
 def customer_recency(sales: DataFrame, as_of: dt.date = AS_OF, by: str = "country") -> DataFrame:
@@ -488,7 +515,7 @@ def customer_recency(sales: DataFrame, as_of: dt.date = AS_OF, by: str = "countr
 def customer_last_purchase(spark: SparkSession, root: str) -> DataFrame:
     """For each customer and country: last purchase day and days since, as of
     2011-12-10."""
-    return customer_recency(prepared_sales(_lines(spark, root)))
+    return customer_recency(invoice_sales(_lines(spark, root)))
 
 
 CUSTOMER_LAST_PURCHASE_SQL = f"""
@@ -513,7 +540,7 @@ def average_recency(sales: DataFrame, as_of: dt.date = AS_OF, by: str = "country
 def country_average_recency(spark: SparkSession, root: str) -> DataFrame:
     """Average days since each customer's last purchase per country, as of
     2011-12-10, most recently active countries first."""
-    return average_recency(prepared_sales(_lines(spark, root)))
+    return average_recency(invoice_sales(_lines(spark, root)))
 
 
 COUNTRY_AVERAGE_RECENCY_SQL = f"""
@@ -530,7 +557,7 @@ def daily_sales(sales: DataFrame, by: str = "country") -> DataFrame:
     customers. Lines are first reduced to one row per (group, day, invoice,
     customer)."""
     reduced = sales.groupBy(by, "invoice_day", "invoice", "customer_id").agg(
-        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("lines")
+        F.sum("amount").alias("amount"), F.sum("lines").alias("lines")
     )
     return reduced.groupBy(by, F.col("invoice_day").alias("day")).agg(
         money(F.sum("amount")).alias("sales"),
@@ -542,7 +569,7 @@ def daily_sales(sales: DataFrame, by: str = "country") -> DataFrame:
 
 def daily_country_sales(spark: SparkSession, root: str) -> DataFrame:
     """Per country and calendar day: clean sales, lines, invoices, customers."""
-    return daily_sales(prepared_sales(_lines(spark, root)))
+    return daily_sales(invoice_sales(_lines(spark, root)))
 
 
 DAILY_COUNTRY_SALES_SQL = f"""
@@ -562,7 +589,7 @@ def monthly_basket_size(sales: DataFrame, by: str = "country") -> DataFrame:
 
 def basket_size_trend_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly sales, invoices and basket size per country."""
-    return monthly_basket_size(prepared_sales(_lines(spark, root)))
+    return monthly_basket_size(invoice_sales(_lines(spark, root)))
 
 
 BASKET_SIZE_TREND_MONTHLY_SQL = f"""
@@ -598,7 +625,7 @@ def customer_summary(sales: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
 
 def customer_value_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per customer: last purchase, recency, invoices, sales and countries."""
-    return customer_summary(prepared_sales(_lines(spark, root)))
+    return customer_summary(invoice_sales(_lines(spark, root)))
 
 
 CUSTOMER_VALUE_SUMMARY_SQL = f"""
@@ -643,7 +670,7 @@ def top_customers(sales: DataFrame, k: int = 20) -> DataFrame:
 
 def top_customers_by_sales(spark: SparkSession, root: str) -> DataFrame:
     """The twenty customers with the highest clean sales."""
-    return top_customers(prepared_sales(_lines(spark, root)))
+    return top_customers(invoice_sales(_lines(spark, root)))
 
 
 TOP_CUSTOMERS_BY_SALES_SQL = f"""
