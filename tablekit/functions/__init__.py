@@ -2,7 +2,7 @@
 
 from tablekit.functions.scalar import (
     INVOICE_DATE_PATTERN,
-    MONEY_TYPE,
+    MONEY_SCALE,
     case_when,
     count_below,
     days_before,
@@ -11,6 +11,7 @@ from tablekit.functions.scalar import (
     line_amount,
     literal_array,
     money,
+    money_units,
     parse_date,
     parse_invoice_day,
     parse_thresholds,
@@ -19,7 +20,7 @@ from tablekit.functions.scalar import (
 )
 
 __all__ = [
-    "INVOICE_DATE_PATTERN", "MONEY_TYPE", "case_when", "count_below", "days_before",
-    "days_between", "growth_rate", "line_amount", "literal_array", "money",
+    "INVOICE_DATE_PATTERN", "MONEY_SCALE", "case_when", "count_below", "days_before",
+    "days_between", "growth_rate", "line_amount", "literal_array", "money", "money_units",
     "parse_date", "parse_invoice_day", "parse_thresholds", "ratio", "year_of",
 ]

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 # such as "12/1/2009 7:43".
 INVOICE_DATE_PATTERN = "M/d/yyyy H:mm"
 
-# Money is multiplied and summed as decimals so that totals do not depend on
-# the order in which partitions are added up; four places keep cents exact.
-MONEY_TYPE = "decimal(18,4)"
+# Money is carried as whole ten-thousandths of a pound in 64-bit integers: a
+# price with cents becomes an exact integer, so products and sums are exact
+# and do not depend on the order in which partitions are added up, and they
+# stay in cheap fixed-width arithmetic instead of wide decimals.
+MONEY_SCALE = 10_000
 
 
 def _col(c: Column | str) -> Column:
@@ -63,14 +65,20 @@ def days_before(c: Column | str, n: int) -> Column:
     return F.date_sub(_col(c), n)
 
 
+def money_units(price: Column | str) -> Column:
+    """A price in whole ten-thousandths (exact for prices with cents)."""
+    return F.round(_col(price) * F.lit(MONEY_SCALE)).cast("long")
+
+
 def line_amount(quantity: Column | str, price: Column | str) -> Column:
-    """Quantity times unit price, as an exact decimal."""
-    return _col(quantity) * _col(price).cast(MONEY_TYPE)
+    """Quantity times unit price, exactly, in ten-thousandths of the currency.
+    Sum these and hand totals out with ``money``."""
+    return _col(quantity).cast("long") * money_units(price)
 
 
 def money(total: Column) -> Column:
-    """An exact decimal amount handed out as a double."""
-    return total.cast("double")
+    """An exact amount in ten-thousandths handed out as a double."""
+    return total.cast("double") / F.lit(float(MONEY_SCALE))
 
 
 def ratio(num: Column | str, den: Column | str) -> Column:

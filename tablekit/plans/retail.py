@@ -4,8 +4,8 @@ cleaning, profiles and country, customer and product reports.
 A line is *clean* when it names a customer and has a positive quantity and a
 positive price; returns and free lines are dropped, never netted. A line's
 day is the calendar date of its month-first time text. Money is multiplied
-and summed as exact decimals and handed out as doubles, so totals do not
-depend on partitioning.
+and summed exactly in whole ten-thousandths and handed out as doubles, so
+totals do not depend on partitioning.
 
 Distinct counts are planned as two-level aggregations where that helps: lines
 are first reduced to one row per (group, invoice[, customer]) with map-side
@@ -70,7 +70,8 @@ def clean_sales(lines: DataFrame) -> DataFrame:
 
 def with_day_and_amount(lines: DataFrame, *, strict: bool = True) -> DataFrame:
     """Add ``invoice_day`` (calendar day of ``invoice_date``; unparsable text
-    raises with ``strict``) and ``amount`` (exact quantity * price, decimal)."""
+    raises with ``strict``) and ``amount`` (exact quantity * price in
+    ten-thousandths)."""
     return lines.withColumns({
         "invoice_day": parse_invoice_day("invoice_date", strict=strict),
         "amount": line_amount("quantity", "price"),
@@ -78,7 +79,7 @@ def with_day_and_amount(lines: DataFrame, *, strict: bool = True) -> DataFrame:
 
 
 def prepared_sales(lines: DataFrame) -> DataFrame:
-    """Clean lines with their day, exact decimal amount and ``lines`` = 1.
+    """Clean lines with their day, exact amount and ``lines`` = 1.
 
     The reports below accept these rows or the reduced rows of
     ``invoice_sales``: both carry country, invoice, customer_id,
@@ -300,7 +301,7 @@ def basket_size(sales: DataFrame, year: int = BASKET_YEAR, by: str = "country")
 
 def basket_size_by_country_2010(spark: SparkSession, root: str) -> DataFrame:
     """Average basket size per country in 2010, largest first."""
-    return basket_size(invoice_sales(_lines(spark, root)), BASKET_YEAR)
+    return basket_size(prepared_sales(_lines(spark, root)), BASKET_YEAR)
 
 
 BASKET_SIZE_BY_COUNTRY_2010_SQL = f"""
@@ -323,7 +324,7 @@ def country_period_metrics(spark: SparkSession, root: str, start=CURRENT_PERIOD[
                            end=CURRENT_PERIOD[1]) -> DataFrame:
     """Per-country sales, invoices and basket size over one inclusive range,
     by default the last six months."""
-    return period_metrics(invoice_sales(_lines(spark, root)), start, end)
+    return period_metrics(prepared_sales(_lines(spark, root)), start, end)
 
 
 COUNTRY_PERIOD_METRICS_SQL = f"""
@@ -381,7 +382,7 @@ def period_growth(sales: DataFrame, previous=PREVIOUS_PERIOD, current=CURRENT_PE
 def country_sales_growth(spark: SparkSession, root: str) -> DataFrame:
     """Per country, growth of sales and basket size from the previous six
     months to the last six months, ranked by sales growth."""
-    return period_growth(invoice_sales(_lines(spark, root)))
+    return period_growth(prepared_sales(_lines(spark, root)))
 
 
 COUNTRY_SALES_GROWTH_SQL = f"""

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tablekit.functions.scalar import days_between, money
+from tablekit.functions.scalar import days_between, money, money_units
 from tablekit.plans.retail import AS_OF, clean_condition, with_day_and_amount
 from tablekit.sources.files import fresh_folder
 from tablekit.sources.tables import INVOICE_COLUMNS, INVOICE_LINES_SCHEMA, table_path
@@ -126,7 +126,7 @@ def run_daily_sales(spark: SparkSession, source: str, target: str, checkpoint: s
     """
     lines = clean_lines(read_lines_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
     running = lines.groupBy("country", "invoice_day", "invoice", "customer_id").agg(
-        F.sum(F.col("amount").cast("decimal(38,4)")).alias("amount"),
+        F.sum(money_units(F.col("amount"))).alias("amount"),
         F.count(F.lit(1)).alias("lines"),
     )
     query = (
@@ -188,7 +188,7 @@ def run_watermarked_daily_sales(spark: SparkSession, source: str, target: str, c
     per_day = (
         timed.withWatermark("event_time", lateness)
         .groupBy("country", F.window("event_time", "1 day").alias("w"))
-        .agg(F.sum(F.col("amount").cast("decimal(38,4)")).alias("sales"),
+        .agg(F.sum(money_units(F.col("amount"))).alias("sales"),
              F.count(F.lit(1)).alias("lines"))
         .select(
             "country",
