@@ -400,6 +400,17 @@ ORDER BY sales_growth DESC
 """
 
 
+def country_basket_growth(spark: SparkSession, root: str) -> DataFrame:
+    """The same six-month comparison as ``country_sales_growth``, ranked by
+    basket-size growth instead of sales growth."""
+    return period_growth(prepared_sales(_lines(spark, root)), rank_by="basket_growth")
+
+
+COUNTRY_BASKET_GROWTH_SQL = COUNTRY_SALES_GROWTH_SQL.replace(
+    "ORDER BY sales_growth DESC", "ORDER BY basket_growth DESC"
+)
+
+
 def trailing_windows(as_of: dt.date, weeks: Sequence[int] = MONITOR_WEEKS) -> dict[str, Column]:
     """Day conditions of the trailing windows: ``<n>w`` covers the n*7 days
     ending on ``as_of``; ``ytd`` runs from 1 January of its year."""

@@ -60,6 +60,7 @@ JOBS = {
                                     retail.BASKET_SIZE_BY_COUNTRY_2010_SQL),
     "country_period_metrics": (retail.country_period_metrics, retail.COUNTRY_PERIOD_METRICS_SQL),
     "country_sales_growth": (retail.country_sales_growth, retail.COUNTRY_SALES_GROWTH_SQL),
+    "country_basket_growth": (retail.country_basket_growth, retail.COUNTRY_BASKET_GROWTH_SQL),
     "weekly_country_monitor": (retail.weekly_country_monitor, retail.WEEKLY_COUNTRY_MONITOR_SQL),
     "customer_last_purchase": (retail.customer_last_purchase, retail.CUSTOMER_LAST_PURCHASE_SQL),
     "country_average_recency": (retail.country_average_recency,
@@ -98,6 +99,8 @@ def test_ordered_reports_are_sorted(spark, data_dir):
     assert basket == sorted(basket, reverse=True)
     growth = [r.sales_growth for r in retail.country_sales_growth(spark, root).collect()]
     assert growth == sorted(growth, reverse=True)
+    baskets = [r.basket_growth for r in retail.country_basket_growth(spark, root).collect()]
+    assert baskets == sorted(baskets, reverse=True)
     monitor = [r.sales_ytd for r in retail.weekly_country_monitor(spark, root).collect()]
     assert monitor == sorted(monitor, reverse=True)
     recency = [r.avg_days_since_last_purchase
