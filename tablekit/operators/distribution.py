@@ -100,15 +100,18 @@ def exact_quantiles(
     running = Window.partitionBy("bucket").orderBy("v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
+    # one broadcast of the located targets serves both the bucket filter and
+    # the final match
+    targets_at = F.broadcast(located)
     inside = (
-        keyed.join(F.broadcast(located.select("bucket").distinct()), "bucket", "left_semi")
+        keyed.join(targets_at, "bucket", "left_semi")
         .withColumn("cum", F.sum("c").over(running))
     )
     hit = (F.col("off") + F.col("cum") - F.col("c") < F.col("r")) & (
         F.col("r") <= F.col("off") + F.col("cum")
     )
     return (
-        inside.join(F.broadcast(located), "bucket")
+        inside.join(targets_at, "bucket")
         .where(hit)
         .select("q_index", "q", F.col("v").alias("value"))
     )

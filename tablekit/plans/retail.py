@@ -429,8 +429,10 @@ def trailing_activity(sales: DataFrame, as_of: dt.date = AS_OF, by: str = "count
     appears; idle windows give 0. Sorted by year-to-date sales, descending.
 
     Lines are reduced once to (group, invoice, customer) rows with per-window
-    sums and flags; distinct invoices and distinct customers are then counted
-    from that reduced table, whose shuffle is shared by both counts.
+    sums and flags. Each reduced row then stands once for its invoice and once
+    for its customer, so one more aggregation on (group, kind, key) yields the
+    distinct invoices and customers of every window together: one scan of the
+    lines, and the wide shuffle carries reduced rows only.
     """
     conds = trailing_windows(as_of, weeks)
     names = list(conds)
@@ -438,27 +440,27 @@ def trailing_activity(sales: DataFrame, as_of: dt.date = AS_OF, by: str = "count
         *[F.sum(F.when(c, F.col("amount"))).alias(f"s_{w}") for w, c in conds.items()],
         *[F.bool_or(c).alias(f"f_{w}") for w, c in conds.items()],
     )
-    per_invoice = reduced.groupBy(by, "invoice").agg(
+    sums = [F.col(f"s_{w}").alias(f"s_{w}") for w in names]
+    no_sums = [F.lit(None).cast("long").alias(f"s_{w}") for w in names]
+    flags = [F.col(f"f_{w}").alias(f"f_{w}") for w in names]
+    as_keys = reduced.select(by, F.inline(F.array(
+        F.struct(F.lit("invoice").alias("kind"), F.col("invoice").alias("key"), *sums, *flags),
+        F.struct(F.lit("customer").alias("kind"), F.col("customer_id").cast("string").alias("key"),
+                 *no_sums, *flags),
+    )))
+    per_key = as_keys.groupBy(by, "kind", "key").agg(
         *[F.sum(f"s_{w}").alias(f"s_{w}") for w in names],
         *[F.bool_or(f"f_{w}").alias(f"f_{w}") for w in names],
     )
-    invoices = per_invoice.groupBy(by).agg(
-        *[money(F.coalesce(F.sum(f"s_{w}"), F.lit(0))).alias(f"sales_{w}") for w in names],
-        *[F.count_if(f"f_{w}").alias(f"invoices_{w}") for w in names],
+    is_invoice = (F.col("kind") == "invoice") & F.col("key").isNotNull()
+    is_customer = (F.col("kind") == "customer") & F.col("key").isNotNull()
+    report = per_key.groupBy(by).agg(
+        *[F.count_if(is_customer & F.col(f"f_{w}")).alias(f"customers_{w}") for w in names],
+        *[money(F.coalesce(F.sum(F.when(is_invoice, F.col(f"s_{w}"))), F.lit(0))).alias(f"sales_{w}")
+          for w in names],
+        *[F.count_if(is_invoice & F.col(f"f_{w}")).alias(f"invoices_{w}") for w in names],
     )
-    per_customer = reduced.groupBy(by, "customer_id").agg(
-        *[F.bool_or(f"f_{w}").alias(f"f_{w}") for w in names]
-    )
-    customers = per_customer.groupBy(by).agg(
-        *[F.count_if(f"f_{w}").alias(f"customers_{w}") for w in names]
-    )
-    report = invoices.join(customers, by, "inner")
-    return report.select(
-        by,
-        *[f"customers_{w}" for w in names],
-        *[f"sales_{w}" for w in names],
-        *[f"invoices_{w}" for w in names],
-    ).orderBy(F.desc(f"sales_{names[-1]}"))
+    return report.orderBy(F.desc(f"sales_{names[-1]}"))
 
 
 def weekly_country_monitor(spark: SparkSession, root: str) -> DataFrame:

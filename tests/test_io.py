@@ -1,14 +1,12 @@
 """CSV round trips, the batch ingest job and plan shapes."""
 
 import math
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablekit.plans import heroes, ingest, retail
 from tablekit.sources import (
-    HEROES_SCHEMA,
     INVOICE_LINES_SCHEMA,
     literal_table,
     read_csv,
@@ -126,10 +124,8 @@ def test_no_python_in_native_plans(spark, data_dir):
         assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_monitor_shares_its_reduction(spark, data_dir):
+def test_monitor_scans_once_without_expand(spark, data_dir):
     df = retail.weekly_country_monitor(spark, f"{data_dir}/sf0.001")
-    df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReusedExchange" in plan or "AQEShuffleRead" in plan
+    assert plan.count("FileScan") == 1
     assert "Expand" not in plan
-    assert os.environ["TEST_DATA_DIR"]
