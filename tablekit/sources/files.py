@@ -92,17 +92,22 @@ def work_dir(spark: SparkSession) -> str:
 
     It is the cluster's ``spark.checkpoint.dir`` when that is set. Otherwise
     the session's warehouse folder gets a ``tablekit-work`` subfolder, which is
-    also registered as the checkpoint folder so ``DataFrame.checkpoint`` and
-    streaming state land in the same shared place.
+    also registered as the checkpoint folder (where the session allows it) so
+    ``DataFrame.checkpoint`` and streaming state land in the same shared place.
     """
-    conf = spark.sparkContext.getConf()
-    folder = conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+        try:
+            folder = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            folder = None
     if not folder:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         folder = f"{warehouse.rstrip('/')}/tablekit-work"
-        spark.sparkContext.setCheckpointDir(folder)
+        try:
+            spark.sparkContext.setCheckpointDir(folder)
+        except Exception:
+            pass
     return folder.rstrip("/")
 
 
