@@ -271,6 +271,35 @@ FROM kept CROSS JOIN f
 """
 
 
+def hero_measure_outliers(spark: SparkSession, root: str, k: float = 1.5) -> DataFrame:
+    """Every hero with interquartile outlier flags for weight and for height,
+    each measure fenced over its own known values (not NULL, NaN or -99):
+    ``<measure>_out`` is 0 inside the fences (ends included), 1 outside or
+    NaN, and NULL where the measure is unknown."""
+    sheet = _heroes(spark, root).select("hero_id", "weight", "height")
+    flagged = features.flag_outliers(sheet, ["weight", "height"], k, UNKNOWN_WEIGHT)
+    unknown = {m: F.col(m).isNull() | (F.col(m) == F.lit(UNKNOWN_WEIGHT)) for m in ("weight", "height")}
+    return flagged.withColumns({
+        f"{m}_out": F.when(unknown[m], F.lit(None)).otherwise(F.col(f"{m}_out")).cast("int")
+        for m in ("weight", "height")
+    })
+
+
+def _sql_measure_flag(measure: str) -> str:
+    return (
+        f"CASE WHEN {measure} IS NULL OR {measure} = -99 THEN NULL "
+        f"WHEN {measure} BETWEEN (SELECT lower FROM fences WHERE measure = '{measure}') "
+        f"AND (SELECT upper FROM fences WHERE measure = '{measure}') THEN 0 ELSE 1 END::INTEGER "
+        f"AS {measure}_out"
+    )
+
+
+HERO_MEASURE_OUTLIERS_SQL = (
+    f"WITH fences AS ({HERO_MEASURE_FENCES_SQL}) SELECT hero_id, weight, height, "
+    + _sql_measure_flag("weight") + ", " + _sql_measure_flag("height") + " FROM heroes"
+)
+
+
 def hero_weight_cut_index(spark: SparkSession, root: str, cuts=WEIGHT_CUTS) -> DataFrame:
     """``cut_index`` = number of fixed cuts strictly below the weight; NULL for
     NULL or NaN."""

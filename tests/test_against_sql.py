@@ -20,6 +20,7 @@ JOBS = {
     "hero_heavy_flag": (heroes.hero_heavy_flag, heroes.HERO_HEAVY_FLAG_SQL),
     "hero_measure_fences": (heroes.hero_measure_fences, heroes.HERO_MEASURE_FENCES_SQL),
     "hero_weight_outliers": (heroes.hero_weight_outliers, heroes.HERO_WEIGHT_OUTLIERS_SQL),
+    "hero_measure_outliers": (heroes.hero_measure_outliers, heroes.HERO_MEASURE_OUTLIERS_SQL),
     "hero_weight_cut_index": (heroes.hero_weight_cut_index, heroes.HERO_WEIGHT_CUT_INDEX_SQL),
     "hero_weight_percentile_score": (heroes.hero_weight_percentile_score,
                                      heroes.HERO_WEIGHT_PERCENTILE_SCORE_SQL),
