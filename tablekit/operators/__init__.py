@@ -7,6 +7,7 @@ from tablekit.operators.distribution import (
     per_batch_histogram,
     quantile_cuts,
     quantile_row,
+    quantiles,
 )
 from tablekit.operators.features import (
     band_counts,
@@ -63,7 +64,7 @@ __all__ = [
     "flag_outliers", "group_aggregate", "group_count", "grouped_stats", "histogram",
     "impute_constant", "inner_join", "iqr_bounds", "left_join", "map_batches",
     "null_profile", "per_batch_histogram", "quantile_cuts", "quantile_rank",
-    "quantile_row", "range_join", "rename_columns", "replace_sentinel",
+    "quantile_row", "quantiles", "range_join", "rename_columns", "replace_sentinel",
     "reverse_score", "row_count", "select_columns", "sort_rows", "standardize",
     "summary_stats", "threshold_index", "top_k",
 ]

@@ -165,6 +165,16 @@ def approx_quantiles(
     )
 
 
+def quantiles(df: DataFrame, col: str | Column, probs: Sequence, relative_error: float = 0.0,
+              *, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """One row ``(q, value)`` per probability: exact discrete quantiles when
+    ``relative_error`` is 0, otherwise a sketch with that rank error."""
+    if relative_error == 0:
+        exact = exact_quantiles(df, col, probs, buckets=buckets)
+        return exact.select("q", "value")
+    return approx_quantiles(df, col, probs, relative_error)
+
+
 def histogram(
     df: DataFrame, col: str | Column, bins: int = 11, *, count_name: str = "count"
 ) -> DataFrame:

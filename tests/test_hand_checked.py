@@ -56,6 +56,13 @@ def test_exact_quartiles_are_data_values(weights):
     assert (row.q1, row.median, row.q3) == (60.0, 80.0, 112.25)
 
 
+def test_quantiles_exact_or_sketched(weights):
+    exact = {r.q: r.value for r in distribution.quantiles(valid(weights), "weight", [0.5]).collect()}
+    assert exact == {0.5: 80.0}
+    approx = distribution.quantiles(valid(weights), "weight", [0.5], relative_error=0.01).first()
+    assert approx.value == 80.0
+
+
 def test_quantiles_of_nothing_are_null(spark):
     empty = spark.createDataFrame([(None,), (float("nan"),)], "weight double")
     row = distribution.quantile_row(empty, "weight", [0.5], ["m"]).first()
