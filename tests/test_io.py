@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablekit.plans import heroes, ingest, retail
 from tablekit.sources import (
