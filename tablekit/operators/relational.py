@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Band tables up to this many rows are broadcast to every task of a range
-# join; larger ones are joined on a grid of value cells instead.
-BROADCAST_BAND_LIMIT = 10_000
+# join, where each row is compared with every band; larger ones are joined on
+# a grid of value cells instead, so a row meets only the bands of its cell.
+BROADCAST_BAND_LIMIT = 256
 
 
 def _col(c: Column | str) -> Column:
