@@ -13,16 +13,21 @@ from tablekit.streaming import invoices
 PARTS = 4
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request):
+    return request.param
+
+
 @pytest.fixture()
-def parts(data_dir, scratch):
-    """The sf0.01 invoice lines cut, in table order, into files of equal size."""
-    table = pq.read_table(f"{data_dir}/sf0.01/invoice_lines.parquet")
+def parts(data_dir, folder, scratch):
+    """The invoice lines cut, in table order, into files of equal size."""
+    table = pq.read_table(f"{data_dir}/{folder}/invoice_lines.parquet")
     size = -(-table.num_rows // PARTS)
-    folder = f"{scratch}/parts"
-    os.makedirs(folder)
+    out_dir = f"{scratch}/parts"
+    os.makedirs(out_dir)
     paths = []
     for i in range(PARTS):
-        path = f"{folder}/part-{i}.parquet"
+        path = f"{out_dir}/part-{i}.parquet"
         pq.write_table(table.slice(i * size, size), path)
         paths.append(path)
     return paths
@@ -38,48 +43,48 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_clean_lines_resume_without_loss_or_doubles(spark, data_dir, parts, scratch):
+def test_clean_lines_resume_without_loss_or_doubles(spark, data_dir, folder, parts, scratch):
     source, target, ckpt = f"{scratch}/src", f"{scratch}/table", f"{scratch}/ckpt"
     _feed(parts[:2], source)
     first = invoices.run_clean_lines(spark, source, target, ckpt, max_files_per_trigger=1).count()
     _feed(parts[2:], source)
     out = invoices.run_clean_lines(spark, source, target, ckpt, max_files_per_trigger=1)
     again = invoices.run_clean_lines(spark, source, target, ckpt)
-    lines = spark.read.parquet(f"{data_dir}/sf0.01/invoice_lines.parquet")
+    lines = spark.read.parquet(f"{data_dir}/{folder}/invoice_lines.parquet")
     expected = invoices.clean_lines(lines)
     assert 0 < first < out.count() == again.count()
     assert _same(out, expected)
 
 
-def test_daily_sales_count_late_lines_across_restarts(spark, data_dir, parts, scratch):
+def test_daily_sales_count_late_lines_across_restarts(spark, data_dir, folder, parts, scratch):
     source, target, ckpt = f"{scratch}/src", f"{scratch}/updates", f"{scratch}/ckpt"
     _feed(parts[:1], source)
     invoices.run_daily_sales(spark, source, target, ckpt, max_files_per_trigger=1)
     _feed(parts[1:], source)
     out = invoices.run_daily_sales(spark, source, target, ckpt, max_files_per_trigger=2)
-    lines = spark.read.parquet(f"{data_dir}/sf0.01/invoice_lines.parquet")
+    lines = spark.read.parquet(f"{data_dir}/{folder}/invoice_lines.parquet")
     expected = retail.daily_sales(retail.prepared_sales(lines))
     assert _same(out, expected)
 
 
-def test_watermark_with_long_lateness_keeps_everything(spark, data_dir, parts, scratch):
+def test_watermark_with_long_lateness_keeps_everything(spark, data_dir, folder, parts, scratch):
     source = f"{scratch}/src"
     _feed(parts, source)
     out = invoices.run_watermarked_daily_sales(
         spark, source, f"{scratch}/updates", f"{scratch}/ckpt", lateness="3650 days",
         max_files_per_trigger=1)
-    lines = spark.read.parquet(f"{data_dir}/sf0.01/invoice_lines.parquet")
+    lines = spark.read.parquet(f"{data_dir}/{folder}/invoice_lines.parquet")
     exact = retail.daily_sales(retail.prepared_sales(lines)).select("country", "day", "sales", "lines")
     assert _same(out, exact)
 
 
-def test_watermark_drops_only_late_lines(spark, data_dir, parts, scratch):
+def test_watermark_drops_only_late_lines(spark, data_dir, folder, parts, scratch):
     source = f"{scratch}/src"
     _feed(parts, source)
     out = invoices.run_watermarked_daily_sales(
         spark, source, f"{scratch}/updates", f"{scratch}/ckpt", lateness="1 day",
         max_files_per_trigger=1)
-    lines = spark.read.parquet(f"{data_dir}/sf0.01/invoice_lines.parquet")
+    lines = spark.read.parquet(f"{data_dir}/{folder}/invoice_lines.parquet")
     exact = retail.daily_sales(retail.prepared_sales(lines)).select(
         "country", "day", F.col("lines").alias("all_lines"))
     joined = out.join(exact, ["country", "day"], "left")
@@ -87,13 +92,13 @@ def test_watermark_drops_only_late_lines(spark, data_dir, parts, scratch):
     assert out.agg(F.sum("lines")).first()[0] <= exact.agg(F.sum("all_lines")).first()[0]
 
 
-def test_last_purchase_upsert_is_idempotent(spark, data_dir, parts, scratch):
+def test_last_purchase_upsert_is_idempotent(spark, data_dir, folder, parts, scratch):
     source, table, ckpt = f"{scratch}/src", f"{scratch}/table", f"{scratch}/ckpt"
     _feed(parts[:2], source)
     invoices.run_last_purchase_upsert(spark, source, table, ckpt, max_files_per_trigger=1)
     _feed(parts[2:], source)
     out = invoices.run_last_purchase_upsert(spark, source, table, ckpt, max_files_per_trigger=1)
-    lines = spark.read.parquet(f"{data_dir}/sf0.01/invoice_lines.parquet")
+    lines = spark.read.parquet(f"{data_dir}/{folder}/invoice_lines.parquet")
     expected = retail.customer_recency(retail.prepared_sales(lines)).select(
         "customer_id", "country", "last_purchase_day", "days_since")
     assert _same(out, expected)
