@@ -113,7 +113,9 @@ def quantile_rank(df: DataFrame, col: str, buckets: int, out: str, invert: bool
     """
     cuts_col = "_quantile_cuts"
     with_cuts = df.withColumn(cuts_col, quantile_cuts(df, quoted(col), buckets))
-    ranking = count_below(quoted(col), F.col(cuts_col), size=buckets)
+    # up to a few hundred cuts compile to a sum of comparisons; beyond that a
+    # higher-order filter keeps the generated code small
+    ranking = count_below(quoted(col), F.col(cuts_col), size=buckets if buckets <= 256 else None)
     scored = with_cuts.withColumn(rank_col, ranking).drop(cuts_col)
     score = reverse_score(F.col(rank_col), buckets) if invert else F.col(rank_col)
     return scored.withColumn(out, score.cast("int"))

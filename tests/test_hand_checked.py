@@ -122,6 +122,12 @@ def test_quantile_rank_with_four_buckets(weights):
     assert [r.score for r in rows] == [4 - r.ranking for r in rows]
 
 
+def test_quantile_rank_with_many_buckets(spark):
+    df = spark.createDataFrame([(float(i),) for i in range(1, 2001)], "w double")
+    out = features.quantile_rank(df, "w", 1000, "score").collect()
+    assert all(r.ranking == (int(r.w) - 1) // 2 for r in out)
+
+
 def test_quantile_rank_without_invert_keeps_rank(weights):
     out = features.quantile_rank(valid(weights), "weight", 4, "score", invert=False)
     assert all(r.score == r.ranking for r in out.collect())

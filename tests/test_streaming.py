@@ -107,3 +107,16 @@ def test_last_purchase_upsert_is_idempotent(spark, data_dir, folder, parts, scra
     latest = spark.read.parquet(table).agg(F.max("version")).first()[0]
     invoices.merge_last_purchase(spark, table, replay, latest + 1)
     assert _same(invoices.stored_last_purchase(spark, table), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01"])
+def test_stream_fails_on_unparsable_dates(spark, scratch, folder):
+    from tablekit.sources import INVOICE_LINES_SCHEMA
+
+    # invoice lines made up for the test; the second one has a broken time
+    rows = [("1", "A", "x", 2, "12/1/2010 8:26", 1.5, 5, "K"),
+            ("2", "A", "x", -1, "12/41/2010 8:26", 1.5, None, "K")]
+    source = f"{scratch}/src"
+    spark.createDataFrame(rows, INVOICE_LINES_SCHEMA).write.parquet(source)
+    with pytest.raises(Exception, match="unparsable date"):
+        invoices.run_clean_lines(spark, source, f"{scratch}/t", f"{scratch}/c")
