@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement gives the same rows in DuckDB."""
+"""Every job with a SQL statement of the same result gives the same rows in DuckDB."""
 
 import pytest
 
