@@ -65,13 +65,18 @@ def exact_quantiles(
     counts = known_values(df, col).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
 
     t = F.signum(F.col("v")) * F.log1p(F.abs(F.col("v")))
+    inf = F.lit(float("inf"))
+    finite_t = F.when(F.abs(t) < inf, t)
     stats = counts.agg(
-        F.min(t).alias("tmin"), F.max(t).alias("tmax"), F.sum("c").alias("n")
+        F.min(finite_t).alias("tmin"), F.max(finite_t).alias("tmax"), F.sum("c").alias("n")
     ).select(F.struct("tmin", "tmax", "n").alias("s")).scalar()
     span = F.col("_s.tmax") - F.col("_s.tmin")
+    scaled = F.floor((t - F.col("_s.tmin")) / span * F.lit(buckets))
+    # infinities take the end buckets; the scale spans the finite values
     bucket = (
-        F.when(span > 0, F.least(F.floor((t - F.col("_s.tmin")) / span * F.lit(buckets)),
-                                 F.lit(buckets - 1)))
+        F.when(t == -inf, F.lit(0))
+        .when(t == inf, F.lit(buckets - 1))
+        .when(span > 0, F.greatest(F.lit(0), F.least(scaled, F.lit(buckets - 1))))
         .otherwise(F.lit(0))
         .cast("int")
     )

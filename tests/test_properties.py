@@ -35,7 +35,7 @@ def skewed_values(seed: int, n: int):
         elif r < 0.42:
             out.append(float("nan"))
         elif r < 0.50:
-            out.append(rng.choice([1e-9, -1e9, 1e12, -0.0]))
+            out.append(rng.choice([1e-9, -1e9, 1e12, -0.0, float("inf"), float("-inf")]))
         else:
             out.append(round(rng.lognormvariate(3, 2) * rng.choice([-1, 1]), 2))
     return out
