@@ -251,6 +251,47 @@ FROM invoice_lines GROUP BY country
 """
 
 
+def country_return_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per country over all raw lines, whatever the customer: units and exact
+    value sold (positive quantity, positive price) and returned (negative
+    quantity; value counted where the price is positive), and the returned
+    share of each. Zero sales give a NULL share."""
+    lines = _lines(spark, root)
+    q, p = F.col("quantity"), F.col("price")
+    sold, returned = q > 0, q < 0
+    per_country = lines.groupBy("country").agg(
+        F.coalesce(F.sum(F.when(sold, q.cast("long"))), F.lit(0)).alias("sold_units"),
+        F.coalesce(F.sum(F.when(returned, -q.cast("long"))), F.lit(0)).alias("returned_units"),
+        F.coalesce(F.sum(F.when(sold & (p > 0), line_amount(q, p))), F.lit(0)).alias("sold"),
+        F.coalesce(F.sum(F.when(returned & (p > 0), -line_amount(q, p))), F.lit(0)).alias("back"),
+    )
+    return per_country.select(
+        "country", "sold_units", "returned_units",
+        ratio("returned_units", "sold_units").alias("unit_return_rate"),
+        money(F.col("sold")).alias("sold_value"),
+        money(F.col("back")).alias("returned_value"),
+        F.try_divide(money(F.col("back")), money(F.col("sold"))).alias("value_return_rate"),
+    )
+
+
+COUNTRY_RETURN_RATE_SQL = f"""
+WITH s AS (
+  SELECT country,
+         CAST(coalesce(sum(quantity) FILTER (WHERE quantity > 0), 0) AS BIGINT) AS sold_units,
+         CAST(coalesce(-sum(quantity) FILTER (WHERE quantity < 0), 0) AS BIGINT) AS returned_units,
+         CAST(coalesce(sum({_AMOUNT_SQL}) FILTER (WHERE quantity > 0 AND price > 0), 0) AS DOUBLE)
+           AS sold_value,
+         CAST(coalesce(-sum({_AMOUNT_SQL}) FILTER (WHERE quantity < 0 AND price > 0), 0) AS DOUBLE)
+           AS returned_value
+  FROM invoice_lines GROUP BY country)
+SELECT country, sold_units, returned_units,
+       CASE WHEN sold_units = 0 THEN NULL ELSE returned_units / sold_units END AS unit_return_rate,
+       sold_value, returned_value,
+       CASE WHEN sold_value = 0 THEN NULL ELSE returned_value / sold_value END AS value_return_rate
+FROM s
+"""
+
+
 def invoice_totals(spark: SparkSession, root: str) -> DataFrame:
     """One row per invoice over all raw lines: earliest day, smallest country,
     lines, units, exact amount, distinct customers and the cancellation mark."""

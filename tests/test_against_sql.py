@@ -57,6 +57,7 @@ JOBS = {
     "cancellation_rate_by_country": (retail.cancellation_rate_by_country,
                                      retail.CANCELLATION_RATE_BY_COUNTRY_SQL),
     "invoice_totals": (retail.invoice_totals, retail.INVOICE_TOTALS_SQL),
+    "country_return_rate": (retail.country_return_rate, retail.COUNTRY_RETURN_RATE_SQL),
     "basket_size_by_country_2010": (retail.basket_size_by_country_2010,
                                     retail.BASKET_SIZE_BY_COUNTRY_2010_SQL),
     "country_period_metrics": (retail.country_period_metrics, retail.COUNTRY_PERIOD_METRICS_SQL),
