@@ -138,3 +138,19 @@ def test_line_amount_fences_flag_by_bounds(spark, data_dir):
     wrong = out.where(
         (F.col("amount_out") == 0) != F.col("amount").between(fences.lower, fences.upper)).count()
     assert wrong == 0
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_histogram_matches_brute_force(spark, seed):
+    rng = random.Random(seed)
+    values = [round(rng.uniform(-50, 50) ** 3, 2) for _ in range(2000)] + [7.0] * 700
+    df = spark.createDataFrame([(v,) for v in values] + [(None,), (float("nan"),)], "v double")
+    rows = distribution.histogram(df.repartition(6), "v", 20).orderBy("bin").collect()
+    lo, hi = min(values), max(values)
+    w = (hi - lo) / 20.0
+    edges = [lo + k * w for k in range(1, 20)]
+    expected = [0] * 20
+    for v in values:
+        expected[sum(1 for e in edges if v > e)] += 1
+    assert [r["count"] for r in rows] == expected
+    assert [r.lower for r in rows] == [lo + b * w for b in range(20)]
