@@ -47,7 +47,8 @@ def read_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet") ->
 def ingest_invoice_lines(spark: SparkSession, lines: DataFrame, target: str) -> IngestResult:
     """Validate, profile and clean ``lines`` into tables under ``target``:
     ``lines`` (clean lines with ``invoice_day`` and double ``amount``),
-    ``rejected``, ``audit`` and ``null_profile``."""
+    ``rejected``, ``audit`` and ``null_profile``. Existing tables there are
+    never replaced: the write fails instead."""
     audit = Observation("invoice_lines_audit")
     dated = with_day_and_amount(lines)
     observed = dated.observe(
@@ -61,18 +62,18 @@ def ingest_invoice_lines(spark: SparkSession, lines: DataFrame, target: str) ->
         *INVOICE_COLUMNS, "invoice_day", money(F.col("amount")).alias("amount")
     )
     paths = {name: f"{target}/{name}" for name in ("lines", "rejected", "audit", "null_profile")}
-    cleaned.write.mode("overwrite").parquet(paths["lines"])
+    cleaned.write.parquet(paths["lines"])
     metrics = audit.get
 
-    invalid_sales(lines).write.mode("overwrite").parquet(paths["rejected"])
+    invalid_sales(lines).write.parquet(paths["rejected"])
     before, after = int(metrics["rows_before"]), int(metrics["rows_after"])
     spark.createDataFrame(
         [(before, after, before - after)], "rows_before long, rows_after long, rows_removed long"
-    ).write.mode("overwrite").parquet(paths["audit"])
+    ).write.parquet(paths["audit"])
     spark.createDataFrame(
         [tuple(int(metrics[f"null_{c}"]) for c in INVOICE_COLUMNS)],
         ", ".join(f"{c} long" for c in INVOICE_COLUMNS),
-    ).write.mode("overwrite").parquet(paths["null_profile"])
+    ).write.parquet(paths["null_profile"])
     return IngestResult(paths["lines"], paths["rejected"], paths["audit"], paths["null_profile"],
                         before, after)
 

@@ -7,10 +7,11 @@ with the same checkpoint resumes where it left off, without losing or
 doubling rows. ``run_*`` functions drain what is available (trigger
 ``availableNow``) and return the written table as a batch DataFrame.
 
-Sinks are idempotent per micro-batch: the clean-lines job uses the file sink
-(its commit log makes each batch visible exactly once), and the
-``foreachBatch`` jobs overwrite a folder named by the batch id, so a batch
-replayed after a failure replaces its own earlier output.
+Sinks are idempotent per micro-batch and never delete anything: the
+clean-lines job uses the file sink (its commit log makes each batch visible
+exactly once), and the ``foreachBatch`` jobs append to a folder named by the
+batch id. A batch replayed after a failure writes the same rows again, and
+readers keep one copy per key: the newest batch's row, or the maximum day.
 """
 
 from __future__ import annotations
@@ -98,15 +99,19 @@ def streaming_clean_lines(spark: SparkSession, root: str) -> DataFrame:
                            f"{work}/checkpoint")
 
 
-def _write_batch(folder: str) -> Callable[[DataFrame, int], None]:
+def append_batches_to(folder: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink appending each micro-batch under
+    ``<folder>/batch_id=<id>``."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{folder}/batch_id={batch_id}")
 
     return write
 
 
 def latest_rows(updates: DataFrame, keys: list[str]) -> DataFrame:
-    """The newest row of every key in a table of per-batch updates."""
+    """The newest row of every key in a table of per-batch updates; copies
+    written by a replayed batch are identical, so one of them is kept."""
     newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     return (
         updates.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).drop("_n", "batch_id")
@@ -132,7 +137,7 @@ def run_daily_sales(spark: SparkSession, source: str, target: str, checkpoint: s
     query = (
         running.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_batch(target))
+        .foreachBatch(append_batches_to(target))
         .trigger(availableNow=True)
         .start()
     )
@@ -200,7 +205,7 @@ def run_watermarked_daily_sales(spark: SparkSession, source: str, target: str, c
     query = (
         per_day.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_batch(target))
+        .foreachBatch(append_batches_to(target))
         .trigger(availableNow=True)
         .start()
     )
@@ -235,35 +240,31 @@ def _stored_before(spark: SparkSession, table: str, version: int) -> DataFrame |
 def merge_last_purchase(spark: SparkSession, table: str, batch: DataFrame, version: int) -> None:
     """Merge one batch of invoice lines into the stored last-purchase table.
 
-    The table keeps one folder per version; version ``v`` is the merge of the
-    newest older version with the batch's clean lines: new (customer,
-    country) pairs are inserted and a pair's last day only ever rises.
-    Rewriting version ``v`` from the same inputs gives the same table, and
-    merging a batch twice changes nothing, since the merge is a maximum.
+    The table keeps one folder per version; version ``v`` is the newest older
+    version merged with the batch's clean lines: new (customer, country)
+    pairs are inserted and a pair's last day only ever rises. The merge is a
+    maximum, so merging a batch twice changes nothing, and a version written
+    twice after a failure holds the same rows twice, which readers fold.
     """
+    keys = ["customer_id", "country"]
     fresh = (
         with_day_and_amount(batch.where(clean_condition()))
-        .groupBy("customer_id", "country")
-        .agg(F.max("invoice_day").alias("last_purchase_day"))
+        .select(*keys, F.col("invoice_day").alias("last_purchase_day"))
     )
     stored = _stored_before(spark, table, version)
-    if stored is None:
-        merged = fresh
-    else:
-        keys = ["customer_id", "country"]
-        merged = stored.alias("s").join(fresh.alias("f"), keys, "full_outer").select(
-            *keys,
-            F.greatest(F.col("s.last_purchase_day"), F.col("f.last_purchase_day")).alias(
-                "last_purchase_day"),
-        )
-    merged.write.mode("overwrite").parquet(f"{table}/version={version}")
+    both = fresh if stored is None else stored.unionByName(fresh)
+    merged = both.groupBy(*keys).agg(F.max("last_purchase_day").alias("last_purchase_day"))
+    merged.write.mode("append").parquet(f"{table}/version={version}")
 
 
 def stored_last_purchase(spark: SparkSession, table: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """The newest version of the stored table, with days since as of ``as_of``."""
+    """The newest version of the stored table, one row per (customer,
+    country), with days since as of ``as_of``."""
     stored = spark.read.parquet(table)
     latest = stored.agg(F.max("version").alias("v")).scalar()
-    return stored.where(F.col("version") == latest).select(
+    newest = stored.where(F.col("version") == latest).groupBy("customer_id", "country").agg(
+        F.max("last_purchase_day").alias("last_purchase_day"))
+    return newest.select(
         "customer_id", "country", "last_purchase_day",
         days_between(F.lit(as_of), F.col("last_purchase_day")).alias("days_since"),
     )

@@ -107,6 +107,22 @@ def test_last_purchase_upsert_is_idempotent(spark, data_dir, folder, parts, scra
     latest = spark.read.parquet(table).agg(F.max("version")).first()[0]
     invoices.merge_last_purchase(spark, table, replay, latest + 1)
     assert _same(invoices.stored_last_purchase(spark, table), expected)
+    # a version written twice, as after a failed and replayed batch, reads the same
+    invoices.merge_last_purchase(spark, table, replay, latest + 1)
+    assert _same(invoices.stored_last_purchase(spark, table), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01"])
+def test_replayed_batch_output_is_read_once(spark, scratch, folder):
+    updates = f"{scratch}/updates"
+    write = invoices.append_batches_to(updates)
+    first = spark.createDataFrame([("K", 1, 5.0), ("L", 1, 2.0)], "country string, day int, sales double")
+    later = spark.createDataFrame([("K", 1, 7.0)], "country string, day int, sales double")
+    write(first, 0)
+    write(later, 1)
+    write(later, 1)
+    got = {(r.country, r.sales) for r in invoices.latest_rows(spark.read.parquet(updates), ["country", "day"]).collect()}
+    assert got == {("K", 7.0), ("L", 2.0)}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01"])
