@@ -324,3 +324,30 @@ def test_enriched_heroes_keep_one_row_each(spark, weights, bands):
     assert row[4].weight_band == "all" and row[4].clean_race is None
     plain = {r.hero_id: r.weight_band for r in hero_jobs.enrich_heroes(sheet, bands).collect()}
     assert plain[4] == "51-100 Lbs" and plain[12] is None and plain[2] == "NA"
+
+
+def test_empty_and_all_null_inputs(spark, bands):
+    nulls = spark.createDataFrame([(1, None, None), (2, None, None)], "hero_id long, g string, weight double")
+    stats = profile.summary_stats(nulls, "weight").first()
+    assert all(v is None for v in stats)
+    grouped = profile.grouped_stats(nulls, ["g"], "weight").collect()
+    assert len(grouped) == 1 and grouped[0].g is None and grouped[0].sum_weight is None
+    assert profile.null_profile(nulls).first().asDict() == {"hero_id": 0, "g": 2, "weight": 2}
+    empty = nulls.where(F.lit(False))
+    assert profile.null_profile(empty).first().weight == 0
+    assert profile.row_count(empty).first().rows == 0
+    assert features.band_counts(empty, "weight", bands).count() == 0
+    assert [r["count"] for r in features.band_counts(nulls, "weight", bands).collect()] == [2]
+    scaled = features.standardize(nulls, "weight", "z").collect()
+    assert all(r.z is None for r in scaled)
+    fences = features.iqr_bounds(nulls, ["weight"]).first()
+    assert fences.measure == "weight" and fences.q1 is None and fences.upper is None
+
+
+def test_reports_on_no_clean_lines(spark, lines):
+    none_clean = retail.prepared_sales(lines.where(F.col("quantity") < 0))
+    assert retail.trailing_activity(none_clean).count() == 0
+    assert retail.period_growth(none_clean).count() == 0
+    assert retail.basket_size(none_clean).count() == 0
+    audit = retail.cleaning_audit(lines.where(F.lit(False))).first()
+    assert (audit.rows_before, audit.rows_after, audit.rows_removed) == (0, 0, 0)
