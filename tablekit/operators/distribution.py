@@ -17,14 +17,17 @@ The plan never gathers the values in one place:
    inside the target buckets only, one bucket per task;
 5. the value whose running count first covers the rank is the answer.
 
-The fitted numbers re-enter plans as scalar subqueries, evaluated once and
-shipped to tasks as constants.
+The small per-measure tables (value ranges, bucket offsets, wanted ranks)
+are broadcast; their sizes are fixed by the number of columns, buckets and
+probabilities. Fitted numbers that a row-level plan needs afterwards
+(histogram edges, fences, cut points) re-enter it as scalar subqueries,
+evaluated once and shipped to tasks as constants.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -60,19 +63,44 @@ def exact_quantiles(
     """One row ``(q_index, q, value)`` per probability, over the non-NULL,
     non-NaN values of ``col`` with repeats counted. No rows when there are no
     values."""
+    c = F.col(col) if isinstance(col, str) else col
+    res = exact_quantiles_of_columns(df, {"value": c}, probs, buckets=buckets)
+    return res.select("q_index", "q", "value")
+
+
+def exact_quantiles_of_columns(
+    df: DataFrame,
+    columns: Mapping[str, Column],
+    probs: Sequence,
+    *,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Exact quantiles of several columns in one plan: one row ``(measure,
+    q_index, q, value)`` per named column and probability, each over that
+    column's non-NULL, non-NaN values. A column without values has no rows.
+
+    The columns are stacked into (measure, value) rows in one scan and every
+    step of ``exact_quantiles`` runs per measure; the per-measure tables
+    (ranges, bucket offsets, wanted ranks) have one row per measure, bucket or
+    probability, a size fixed by the arguments, so they are broadcast.
+    """
     fracs = [_fraction(q) for q in probs]
     spark = df.sparkSession
-    counts = known_values(df, col).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("measure"), c.cast("double").alias("v"))
+        for name, c in columns.items()
+    ])))
+    vals = stacked.where(F.col("v").isNotNull() & ~F.isnan("v"))
+    counts = vals.groupBy("measure", "v").agg(F.count(F.lit(1)).alias("c"))
 
     t = F.signum(F.col("v")) * F.log1p(F.abs(F.col("v")))
     inf = F.lit(float("inf"))
     finite_t = F.when(F.abs(t) < inf, t)
-    stats = counts.agg(
+    ranges = counts.groupBy("measure").agg(
         F.min(finite_t).alias("tmin"), F.max(finite_t).alias("tmax"), F.sum("c").alias("n")
-    ).select(F.struct("tmin", "tmax", "n").alias("s")).scalar()
-    span = F.col("_s.tmax") - F.col("_s.tmin")
-    scaled = F.floor((t - F.col("_s.tmin")) / span * F.lit(buckets))
-    # infinities take the end buckets; the scale spans the finite values
+    )
+    span = F.col("tmax") - F.col("tmin")
+    scaled = F.floor((t - F.col("tmin")) / span * F.lit(buckets))
     bucket = (
         F.when(t == -inf, F.lit(0))
         .when(t == inf, F.lit(buckets - 1))
@@ -80,45 +108,46 @@ def exact_quantiles(
         .otherwise(F.lit(0))
         .cast("int")
     )
-    keyed = counts.withColumn("_s", stats).withColumn("bucket", bucket).drop("_s")
+    keyed = counts.join(F.broadcast(ranges), "measure").select(
+        "measure", "v", "c", bucket.alias("bucket"))
 
-    sizes = keyed.groupBy("bucket").agg(F.sum("c").alias("bc"))
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = keyed.groupBy("measure", "bucket").agg(F.sum("c").alias("bc"))
+    before = Window.partitionBy("measure").orderBy("bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("off", F.coalesce(F.sum("bc").over(before), F.lit(0)))
 
-    rows = [(i, float(f), f.numerator, f.denominator) for i, f in enumerate(fracs)]
-    wanted = spark.createDataFrame(rows, "q_index int, q double, num long, den long")
-    # ceil(num * n / den) in exact integer arithmetic on decimals
-    n = F.col("_s.n")
-    n_dec = n.cast("decimal(38,0)")
+    rows = [(name, i, float(f), f.numerator, f.denominator)
+            for name in columns for i, f in enumerate(fracs)]
+    wanted = spark.createDataFrame(rows, "measure string, q_index int, q double, num long, den long")
+    n_dec = F.col("n").cast("decimal(38,0)")
     num, den = F.col("num").cast("decimal(38,0)"), F.col("den").cast("decimal(38,0)")
     a = n_dec * num + (den - F.lit(1))
     rank = F.greatest(F.lit(1).cast("long"), ((a - a % den) / den).cast("long"))
     targets = (
-        wanted.withColumn("_s", stats).where(n > 0).select("q_index", "q", rank.alias("r"))
+        F.broadcast(wanted).join(ranges.select("measure", "n").where(F.col("n") > 0), "measure")
+        .select("measure", "q_index", "q", rank.alias("r"))
     )
     located = offsets.join(
         F.broadcast(targets),
-        (F.col("r") > F.col("off")) & (F.col("r") <= F.col("off") + F.col("bc")),
-    ).select("q_index", "q", "r", "bucket", "off")
+        (offsets["measure"] == targets["measure"])
+        & (F.col("r") > F.col("off")) & (F.col("r") <= F.col("off") + F.col("bc")),
+    ).select(offsets["measure"], "q_index", "q", "r", "bucket", "off")
 
-    running = Window.partitionBy("bucket").orderBy("v").rowsBetween(
+    running = Window.partitionBy("measure", "bucket").orderBy("v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    # one broadcast of the located targets serves both the bucket filter and
-    # the final match
     targets_at = F.broadcast(located)
     inside = (
-        keyed.join(targets_at, "bucket", "left_semi")
+        keyed.join(targets_at, ["measure", "bucket"], "left_semi")
         .withColumn("cum", F.sum("c").over(running))
     )
     hit = (F.col("off") + F.col("cum") - F.col("c") < F.col("r")) & (
         F.col("r") <= F.col("off") + F.col("cum")
     )
     return (
-        inside.join(targets_at, "bucket")
+        inside.join(targets_at, ["measure", "bucket"])
         .where(hit)
-        .select("q_index", "q", F.col("v").alias("value"))
+        .select("measure", "q_index", "q", F.col("v").alias("value"))
     )
 
 

@@ -14,7 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekit.functions.scalar import count_below
-from tablekit.operators.distribution import DEFAULT_BUCKETS, quantile_cuts, quantile_row
+from tablekit.operators.distribution import (
+    DEFAULT_BUCKETS,
+    exact_quantiles_of_columns,
+    quantile_cuts,
+    quantile_row,
+)
 from tablekit.operators.profile import quoted
 from tablekit.operators.relational import range_join
 
@@ -58,33 +63,41 @@ def fence_row(df: DataFrame, col: str, k: float = 1.5, sentinel=None,
 
 def iqr_bounds(df: DataFrame, cols: Sequence[str], k: float = 1.5, sentinel=None,
                *, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """One row per column: ``measure, q1, q3, iqr, lower, upper``."""
-    rows = [
-        fence_row(df, c, k, sentinel, buckets=buckets).select(
-            F.lit(c).alias("measure"), "q1", "q3", "iqr", "lower", "upper")
-        for c in cols
-    ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    """One row per column: ``measure, q1, q3, iqr, lower, upper``, each over
+    that column's non-NULL, non-NaN values (and not ``sentinel``); NULL fields
+    for a column without values. All columns share one quantile plan."""
+    spark = df.sparkSession
+    columns = {c: _measured(df, c, sentinel) for c in cols}
+    q = exact_quantiles_of_columns(df, columns, [0.25, 0.75], buckets=buckets)
+    found = q.groupBy("measure").agg(
+        F.max(F.when(F.col("q_index") == 0, F.col("value"))).alias("q1"),
+        F.max(F.when(F.col("q_index") == 1, F.col("value"))).alias("q3"),
+    )
+    names = spark.createDataFrame([(c,) for c in cols], "measure string")
+    iqr = F.col("q3") - F.col("q1")
+    # one row per requested column, so the found table is at most that size
+    return names.join(F.broadcast(found), "measure", "left").select(
+        "measure", "q1", "q3", iqr.alias("iqr"),
+        (F.col("q1") - F.lit(k) * iqr).alias("lower"),
+        (F.col("q3") + F.lit(k) * iqr).alias("upper"),
+    )
 
 
 def flag_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5, sentinel=None,
                   *, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``<col>_out`` for each column: 0 inside the fences (ends included),
-    else 1; NaN and NULL are outside."""
-    out = df
+    else 1; NaN and NULL are outside. The fences of all columns come from one
+    quantile plan and reach the rows as one constant map."""
+    bounds = iqr_bounds(df, cols, k, sentinel, buckets=buckets)
+    fences = bounds.agg(F.map_from_entries(F.collect_list(
+        F.struct("measure", F.struct("lower", "upper"))
+    )).alias("f")).scalar()
+    flags = {}
     for c in cols:
-        fences = fence_row(df, c, k, sentinel, buckets=buckets).select(
-            F.struct("lower", "upper").alias("f")).scalar()
-        inside = quoted(c).between(F.col("_fences.lower"), F.col("_fences.upper"))
-        out = (
-            out.withColumn("_fences", fences)
-            .withColumn(f"{c}_out", F.when(inside, F.lit(0)).otherwise(F.lit(1)))
-            .drop("_fences")
-        )
-    return out
+        f = F.col("_fences").getItem(c)
+        inside = quoted(c).between(f.getField("lower"), f.getField("upper"))
+        flags[f"{c}_out"] = F.when(inside, F.lit(0)).otherwise(F.lit(1))
+    return df.withColumn("_fences", fences).withColumns(flags).drop("_fences")
 
 
 def threshold_index(df: DataFrame, col: str, thresholds: Sequence[float] | Column,
