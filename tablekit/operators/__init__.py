@@ -3,6 +3,7 @@
 from tablekit.operators.distribution import (
     approx_quantiles,
     exact_quantiles,
+    exact_quantiles_of_columns,
     histogram,
     per_batch_histogram,
     quantile_cuts,
@@ -59,7 +60,7 @@ __all__ = [
     "apply_multi", "apply_scalar", "approx_quantiles", "band_counts", "binarize",
     "conditional_aggregate", "convert_units", "count_distinct", "derive_columns",
     "distinct_profile", "distinct_values", "drop_columns", "drop_nulls",
-    "exact_quantiles", "exclude_sentinel", "fill_nulls", "filter_compare",
+    "exact_quantiles", "exact_quantiles_of_columns", "exclude_sentinel", "fill_nulls", "filter_compare",
     "filter_date_range", "filter_equals", "filter_null", "filter_year",
     "flag_outliers", "group_aggregate", "group_count", "grouped_stats", "histogram",
     "impute_constant", "inner_join", "iqr_bounds", "left_join", "map_batches",
