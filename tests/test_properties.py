@@ -154,3 +154,17 @@ def test_histogram_matches_brute_force(spark, seed):
         expected[sum(1 for e in edges if v > e)] += 1
     assert [r["count"] for r in rows] == expected
     assert [r.lower for r in rows] == [lo + b * w for b in range(20)]
+
+
+@pytest.mark.parametrize("buckets", [1, 7, 1024])
+def test_quantiles_of_several_columns_match_brute_force(spark, buckets):
+    a, b = skewed_values(21, 1500), skewed_values(22, 1500)
+    df = spark.createDataFrame(list(zip(a, b)), "a double, b double").repartition(4)
+    probs = [Fraction(k, 20) for k in range(1, 21)]
+    columns = {"a": F.col("a"), "b": F.col("b"), "nothing": F.lit(None).cast("double")}
+    got = {(r.measure, r.q_index): r.value for r in
+           distribution.exact_quantiles_of_columns(df, columns, probs, buckets=buckets).collect()}
+    assert not [k for k in got if k[0] == "nothing"]
+    for name, values in (("a", a), ("b", b)):
+        for i, q in enumerate(probs):
+            assert got[(name, i)] == brute_quantile(values, q), (name, q)
