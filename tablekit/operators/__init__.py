@@ -53,6 +53,7 @@ from tablekit.operators.relational import (
     select_columns,
     sort_rows,
     top_k,
+    with_band_label,
 )
 from tablekit.operators.udfs import apply_multi, apply_scalar, map_batches
 
@@ -67,5 +68,6 @@ __all__ = [
     "null_profile", "per_batch_histogram", "quantile_cuts", "quantile_rank",
     "quantile_row", "quantiles", "range_join", "rename_columns", "replace_sentinel",
     "reverse_score", "row_count", "select_columns", "sort_rows", "standardize",
+    "with_band_label",
     "summary_stats", "threshold_index", "top_k",
 ]

@@ -185,6 +185,28 @@ def _gridded_range_join(
     return keyed.join(gridded, cond, "left").drop(keyed[cell_col]).drop(gridded[cell_col])
 
 
+def with_band_label(df: DataFrame, bands: DataFrame, value: Column, out: str, *,
+                    limit: int = BROADCAST_BAND_LIMIT) -> DataFrame:
+    """Add ``out``: label of the first band (by lo, hi, label) holding
+    ``value``, NULL when none does; one output row per input row even if bands
+    overlap. The band table is checked to have at most ``limit`` rows and
+    then travels to tasks as one constant array."""
+    n = bands.limit(limit + 1).count()
+    if n > limit:
+        raise ValueError(f"band table has more than {limit} rows; use range_join")
+    arr = bands.agg(
+        F.array_sort(F.collect_list(F.struct("lo", "hi", "label"))).alias("b")
+    ).scalar()
+    bands_col = "_bands"
+    hit = F.filter(F.col(bands_col),
+                   lambda b: (value >= b.getField("lo")) & (value < b.getField("hi")))
+    return (
+        df.withColumn(bands_col, arr)
+        .withColumn(out, F.try_element_at(hit, F.lit(1)).getField("label"))
+        .drop(bands_col)
+    )
+
+
 def sort_rows(df: DataFrame, by: Sequence[str] | str, descending: bool = False) -> DataFrame:
     """Global sort. NULL comes first ascending and last descending."""
     by = [by] if isinstance(by, str) else list(by)

@@ -15,12 +15,11 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.scalar import count_below, parse_thresholds
 from tablekit.operators import distribution, features, profile, relational
-from tablekit.operators.relational import BROADCAST_BAND_LIMIT
 from tablekit.sources.files import fresh_folder, read_csv, write_table
 from tablekit.sources.tables import (
     HERO_COLUMNS,
@@ -404,28 +403,6 @@ FROM heroes CROSS JOIN s
 """
 
 
-def with_band_label(df: DataFrame, bands: DataFrame, value: Column, out: str, *,
-                    limit: int = BROADCAST_BAND_LIMIT) -> DataFrame:
-    """Add ``out``: label of the first band (by lo, hi, label) holding
-    ``value``, NULL when none does; one output row per input row even if bands
-    overlap. The band table is checked to have at most ``limit`` rows and
-    then travels to tasks as one constant array."""
-    n = bands.limit(limit + 1).count()
-    if n > limit:
-        raise ValueError(f"band table has more than {limit} rows; use range_join")
-    arr = bands.agg(
-        F.array_sort(F.collect_list(F.struct("lo", "hi", "label"))).alias("b")
-    ).scalar()
-    bands_col = "_bands"
-    hit = F.filter(F.col(bands_col),
-                   lambda b: (value >= b.getField("lo")) & (value < b.getField("hi")))
-    return (
-        df.withColumn(bands_col, arr)
-        .withColumn(out, F.try_element_at(hit, F.lit(1)).getField("label"))
-        .drop(bands_col)
-    )
-
-
 def enrich_heroes(heroes: DataFrame, bands: DataFrame) -> DataFrame:
     """Hero sheets with clean race, imputed weight, kilograms, heavy flag,
     weight band and scaled weight; one row per input row."""
@@ -436,7 +413,7 @@ def enrich_heroes(heroes: DataFrame, bands: DataFrame) -> DataFrame:
         "weight_kg": (w * F.lit(POUNDS_TO_KG)).cast("float"),
         "heavy": features.binarize_column(w, HEAVY_POUNDS),
     })
-    enriched = with_band_label(enriched, bands, w, "weight_band")
+    enriched = relational.with_band_label(enriched, bands, w, "weight_band")
     return features.standardize(enriched, "weight", "scaled_weight")
 
 
