@@ -27,6 +27,7 @@ evaluated once and shipped to tasks as constants.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 
@@ -35,8 +36,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pyspark import cloudpickle
+
 from tablekit.functions.scalar import count_below
 
+# Functions of this module run inside Python workers (per-batch histograms);
+# ship them by value so workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_BUCKETS = 1024
 
 

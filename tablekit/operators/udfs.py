@@ -7,15 +7,21 @@ for logic that Spark's built-in expressions cannot state.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tablekit.operators.profile import quoted
 
+# The wrappers below run inside Python workers; ship them by value so
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _null_safe(fn: Callable) -> Callable:
     def call(*args):
