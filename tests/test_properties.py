@@ -168,3 +168,45 @@ def test_quantiles_of_several_columns_match_brute_force(spark, buckets):
     for name, values in (("a", a), ("b", b)):
         for i, q in enumerate(probs):
             assert got[(name, i)] == brute_quantile(values, q), (name, q)
+
+
+def test_trailing_activity_matches_brute_force(spark):
+    import datetime as dt
+
+    from tablekit.sources import INVOICE_LINES_SCHEMA
+
+    rng = random.Random(7)
+    as_of = dt.date(2011, 12, 10)
+    rows = []
+    # invoice lines made up for the test: repeated rows, NULL customers,
+    # returns, a customer in two countries and days after the as-of day
+    for i in range(600):
+        day = as_of - dt.timedelta(days=rng.randint(-3, 400))
+        country = rng.choice(["A", "B", "C"])
+        customer = rng.choice([None, 1, 2, 3, 4, 5, 6])
+        qty = rng.choice([-2, 1, 2, 5])
+        price = rng.choice([0.0, 1.25, 3.5])
+        row = (f"{500000 + i // 3}", "S", "X", qty, f"{day.month}/{day.day}/{day.year} 9:30",
+               price, customer, country)
+        rows.append(row)
+        if rng.random() < 0.05:
+            rows.append(row)
+    lines = spark.createDataFrame(rows, INVOICE_LINES_SCHEMA)
+    got = {r.country: r for r in retail.trailing_activity(retail.invoice_sales(lines), as_of).collect()}
+
+    clean = [r for r in rows if r[6] is not None and r[3] > 0 and r[5] > 0]
+    windows = {"1w": as_of - dt.timedelta(days=6), "2w": as_of - dt.timedelta(days=13),
+               "4w": as_of - dt.timedelta(days=27), "ytd": dt.date(as_of.year, 1, 1)}
+
+    def day_of(r):
+        m, d, y = r[4].split(" ")[0].split("/")
+        return dt.date(int(y), int(m), int(d))
+
+    assert set(got) == {r[7] for r in clean}
+    for country, g in got.items():
+        mine = [r for r in clean if r[7] == country]
+        for w, start in windows.items():
+            inside = [r for r in mine if start <= day_of(r) <= as_of]
+            assert g[f"customers_{w}"] == len({r[6] for r in inside})
+            assert g[f"invoices_{w}"] == len({r[0] for r in inside})
+            assert g[f"sales_{w}"] == pytest.approx(sum(r[3] * r[5] for r in inside))
