@@ -210,3 +210,73 @@ def test_trailing_activity_matches_brute_force(spark):
             assert g[f"customers_{w}"] == len({r[6] for r in inside})
             assert g[f"invoices_{w}"] == len({r[0] for r in inside})
             assert g[f"sales_{w}"] == pytest.approx(sum(r[3] * r[5] for r in inside))
+
+
+def _generated_lines(spark, seed):
+    import datetime as dt
+
+    from tablekit.sources import INVOICE_LINES_SCHEMA
+
+    rng = random.Random(seed)
+    rows = []
+    # invoice lines made up for the test, with returns, free lines, NULL
+    # customers, repeated rows and one customer buying in two countries
+    for i in range(500):
+        day = dt.date(2010, 11, 1) + dt.timedelta(days=rng.randint(0, 420))
+        customer = rng.choice([None, 1, 2, 3, 4])
+        country = "B" if customer == 4 and rng.random() < 0.5 else rng.choice(["A", "C"])
+        row = (f"{700000 + i // 4}", rng.choice(["S1", "S2"]), "X", rng.choice([-1, 1, 3]),
+               f"{day.month}/{day.day}/{day.year} {rng.randint(0, 23)}:05",
+               rng.choice([0.0, 0.85, 2.1]), customer, country)
+        rows.append(row)
+        if rng.random() < 0.05:
+            rows.append(row)
+    return rows, spark.createDataFrame(rows, INVOICE_LINES_SCHEMA)
+
+
+def _day(text):
+    import datetime as dt
+
+    m, d, y = text.split(" ")[0].split("/")
+    return dt.date(int(y), int(m), int(d))
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_growth_and_summaries_match_brute_force(spark, seed):
+    import datetime as dt
+
+    rows, lines = _generated_lines(spark, seed)
+    clean = [r for r in rows if r[6] is not None and r[3] > 0 and r[5] > 0]
+    prev, cur = (dt.date(2010, 12, 10), dt.date(2011, 6, 9)), (dt.date(2011, 6, 10), dt.date(2011, 12, 10))
+
+    def measures(country, period):
+        inside = [r for r in clean if r[7] == country and period[0] <= _day(r[4]) <= period[1]]
+        return sum(r[3] * r[5] for r in inside), len({r[0] for r in inside})
+
+    growth = {r.country: r for r in retail.period_growth(retail.prepared_sales(lines)).collect()}
+    for country in {r[7] for r in clean}:
+        (ps, pi), (cs, ci) = measures(country, prev), measures(country, cur)
+        if pi and ci and ps > 0:
+            g = growth[country]
+            assert (g.previous_invoices, g.current_invoices) == (pi, ci)
+            assert g.sales_growth == pytest.approx((cs - ps) / ps)
+            assert g.basket_growth == pytest.approx((cs / ci - ps / pi) / (ps / pi))
+        else:
+            assert country not in growth
+
+    summary = {r.customer_id: r for r in retail.customer_summary(retail.invoice_sales(lines)).collect()}
+    for customer in {r[6] for r in clean}:
+        mine = [r for r in clean if r[6] == customer]
+        s = summary[customer]
+        assert s.last_purchase_day == max(_day(r[4]) for r in mine)
+        assert s.invoices == len({r[0] for r in mine}) and s.countries == len({r[7] for r in mine})
+        assert s.sales == pytest.approx(sum(r[3] * r[5] for r in mine))
+
+    daily = {(r.country, r.day): r for r in retail.daily_sales(retail.invoice_sales(lines)).collect()}
+    keys = {(r[7], _day(r[4])) for r in clean}
+    assert set(daily) == keys
+    for key in keys:
+        mine = [r for r in clean if (r[7], _day(r[4])) == key]
+        d = daily[key]
+        assert (d.lines, d.invoices, d.customers) == (len(mine), len({r[0] for r in mine}),
+                                                      len({r[6] for r in mine}))
