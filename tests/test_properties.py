@@ -280,3 +280,24 @@ def test_growth_and_summaries_match_brute_force(spark, seed):
         d = daily[key]
         assert (d.lines, d.invoices, d.customers) == (len(mine), len({r[0] for r in mine}),
                                                       len({r[6] for r in mine}))
+
+
+def test_invoice_level_reports_match_brute_force(spark, data_dir, scratch):
+    rows, lines = _generated_lines(spark, 9)
+    root = f"{scratch}/tables"
+    lines.write.parquet(f"{root}/invoice_lines.parquet")
+    totals = {r.invoice: r for r in retail.invoice_totals(spark, root).collect()}
+    assert set(totals) == {r[0] for r in rows}
+    for invoice, t in totals.items():
+        mine = [r for r in rows if r[0] == invoice]
+        assert t.lines == len(mine) and t.units == sum(r[3] for r in mine)
+        assert t.amount == pytest.approx(sum(r[3] * r[5] for r in mine))
+        assert t.invoice_day == min(_day(r[4]) for r in mine)
+        assert t.country == min(r[7] for r in mine)
+        assert t.customers == len({r[6] for r in mine if r[6] is not None})
+    returns = {r.country: r for r in retail.country_return_rate(spark, root).collect()}
+    for country, rr in returns.items():
+        mine = [r for r in rows if r[7] == country]
+        assert rr.sold_units == sum(r[3] for r in mine if r[3] > 0)
+        assert rr.returned_units == -sum(r[3] for r in mine if r[3] < 0)
+        assert rr.returned_value == pytest.approx(-sum(r[3] * r[5] for r in mine if r[3] < 0 and r[5] > 0))
