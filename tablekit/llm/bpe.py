@@ -15,6 +15,7 @@ import os
 import unicodedata
 from array import array
 from collections.abc import Callable
+from itertools import islice
 
 import regex
 from pyspark.sql import DataFrame
@@ -41,12 +42,13 @@ class WordEncoder:
     """Encodes texts with a ``tokenizers`` file whose model is BPE over words
     with an end-of-word suffix (NFC, lower case, white space dropped).
 
-    Words seen before are looked up; the memo is emptied when it reaches
-    ``memo_words`` words, and texts are taken in groups of about ``group_chars``
-    characters, so memory stays bounded.
+    Words seen before are looked up. When the memo would pass ``memo_words``
+    words, the half learnt first stays, as frequent words come up early. Texts
+    are taken in groups of about ``group_chars`` characters, so memory stays
+    bounded.
     """
 
-    def __init__(self, tokenizer_json: str, memo_words: int = 500_000,
+    def __init__(self, tokenizer_json: str, memo_words: int = 900_000,
                  group_chars: int = 4_000_000):
         spec = json.loads(tokenizer_json)
         vocab = spec["model"]["vocab"]
@@ -56,12 +58,13 @@ class WordEncoder:
         self.rank = {tuple(m): i for i, m in enumerate(spec["model"]["merges"])}
         self.inner = {t: i for t, i in vocab.items() if not t.endswith(WORD_END)}
         self.final = {t[: -len(WORD_END)]: i for t, i in vocab.items() if t.endswith(WORD_END)}
-        self.longest = max(map(len, vocab))
+        # how long a token with given last three characters can be
+        self.reach = [self._reach(self.inner), self._reach(self.final)]
         self.symbols = byte_symbols()
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.pieces = regex.compile(pattern.replace(r"\s", WHITE))
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.follows: dict[tuple[int, int], bool] = {}
+        self.follows: dict[int, dict[int, bool]] = {t: {} for t in (-1, *self.tokens)}
         self.memo: dict[str, bytes] = {}
         self.decimal = [str(i) for i in range(max(self.tokens) + 1)].__getitem__
 
@@ -69,6 +72,13 @@ class WordEncoder:
         """The tokens of ``ids`` joined by spaces."""
         return " ".join(map(self.tokens.__getitem__, ids))
 
+    @staticmethod
+    def _reach(vocab: dict[str, int]) -> dict[str, int]:
+        reach: dict[str, int] = {}
+        for token in vocab:
+            reach[token[-3:]] = max(len(token), reach.get(token[-3:], 0))
+        return reach
+
     def merged(self, symbols: list[str]) -> list[str]:
         """Plain BPE: apply the earliest learnt merge, leftmost first."""
         while len(symbols) > 1:
@@ -92,7 +102,7 @@ class WordEncoder:
         """Ids of distinct words, given as byte symbols. Sorted order visits
         their trie depth first; the path to the current node is kept, with the
         last token of its prefix and the length of what stands before it."""
-        follows, inner, final, longest = self.follows, self.inner, self.final, self.longest
+        follows = self.follows
         last, before = [-1], [0]
         found, previous = {}, ""
         for word in sorted(pieces):
@@ -106,14 +116,15 @@ class WordEncoder:
             depth = min(shared, len(last) - 1, size - 1)
             del last[depth + 1:], before[depth + 1:]
             for end in range(depth + 1, size + 1):
-                vocab = inner if end < size else final
-                for start in range(end - longest if end > longest else 0, end):
+                vocab, reach = (self.inner, self.reach[0]) if end < size else (self.final, self.reach[1])
+                start = end - reach.get(word[end - 3 if end > 3 else 0: end], 2)
+                for start in range(start if start > 0 else 0, end):
                     token = vocab.get(word[start:end])
                     if token is not None:
-                        pair = last[start], token
-                        fits = follows.get(pair)
+                        after = follows[last[start]]
+                        fits = after.get(token)
                         if fits is None:
-                            fits = follows[pair] = self.may_follow(*pair)
+                            fits = after[token] = self.may_follow(last[start], token)
                         if fits:
                             break
                 else:
@@ -142,10 +153,10 @@ class WordEncoder:
 
     def learn(self, words: set[str]) -> None:
         """Put the ids of all of ``words`` into the memo."""
-        new = [w for w in words if w not in self.memo]
+        new = words.difference(self.memo)
         if len(self.memo) + len(new) > self.memo_words:
-            self.memo.clear()
-            new = words
+            self.memo = dict(islice(self.memo.items(), self.memo_words // 2))
+            new = words.difference(self.memo)
         split = [self.split(w) for w in new]
         ids = self.encode_pieces({p for pieces in split for p in pieces})
         for word, pieces in zip(new, split):
@@ -166,8 +177,8 @@ class WordEncoder:
             group.append(self._parts(text))
             chars += len(text)
             if chars >= self.group_chars or i == len(texts) - 1:
-                self.learn({w for parts in group for p in parts if isinstance(p, list) for w in p})
-                ids = self.memo.__getitem__
+                self.learn(set().union(*[p for parts in group for p in parts if isinstance(p, list)]))
+                ids = self.memo.__getitem__  # learn() may have replaced the memo
                 out += [b"".join(array("I", [self.special[p]]).tobytes() if isinstance(p, str)
                                  else b"".join(map(ids, p)) for p in parts) for parts in group]
                 group, chars = [], 0
