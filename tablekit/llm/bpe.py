@@ -17,6 +17,7 @@ from array import array
 from collections.abc import Callable
 from itertools import islice
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
@@ -185,7 +186,53 @@ class WordEncoder:
         return out
 
 
-def load_encoder(docs: DataFrame, tokenizer_file: str | None = None) -> Callable[[], WordEncoder]:
+class RankEncoder(WordEncoder):
+    """Gives the same ids as ``WordEncoder`` with the merges of new words done
+    by tiktoken, for jobs that need ids and no more.
+
+    A NUL byte marks the end of a word. Ids count bytes, ended bytes and then
+    merges in the order learnt, so they serve as merge ranks as they are.
+    """
+
+    def __init__(self, tokenizer_json: str, memo_words: int = 500_000,
+                 group_chars: int = 4_000_000):
+        import tiktoken
+
+        super().__init__(tokenizer_json, memo_words, group_chars)
+        byte = {s: b for b, s in self.symbols.items()}
+        ranks = {bytes(map(byte.__getitem__, t)): i for t, i in self.inner.items()}
+        ranks |= {bytes(map(byte.__getitem__, t)) + b"\0": i for t, i in self.final.items()}
+        self.ends = np.zeros(len(self.tokens), bool)
+        self.ends[[*self.final.values()]] = True
+        self.ranks = tiktoken.Encoding("words", pat_str="[^\0]+\0", mergeable_ranks=ranks,
+                                       special_tokens={})
+
+    def text_pieces(self, word: str) -> list[str]:
+        if word.isascii():
+            return [word.lower()] if word.isalpha() else self.pieces.findall(word.lower())
+        return self.pieces.findall(unicodedata.normalize("NFC", word).replace("Σ", "σ").lower())
+
+    def learn(self, words: set[str]) -> None:
+        new = words.difference(self.memo)
+        if len(self.memo) + len(new) > self.memo_words:
+            self.memo = dict(islice(self.memo.items(), self.memo_words // 2))
+            new = words.difference(self.memo)
+        marked = {w for w in new if "\0" in w}
+        if marked:
+            super().learn(marked)
+            new -= marked
+        if not new:
+            return
+        split = list(map(self.text_pieces, new))
+        ids = np.array(self.ranks.encode_ordinary("\0".join(map("\0".join, split)) + "\0"), np.uint32)
+        piece_ends = np.flatnonzero(self.ends[ids]) + 1
+        stops = (4 * piece_ends[np.cumsum(list(map(len, split))) - 1]).tolist()
+        packed = ids.tobytes()
+        self.memo.update(zip(new, [packed[a:b] for a, b in zip([0, *stops], stops)]))
+
+
+def load_encoder(docs: DataFrame, tokenizer_file: str | None = None,
+                 kind: type[WordEncoder] = WordEncoder) -> Callable[[], WordEncoder]:
     """A function that gives workers the encoder of a ``tokenizers`` file.
     They keep broadcast values between tasks, so the encoder is stored there,
     with the words it has seen."""
@@ -195,7 +242,7 @@ def load_encoder(docs: DataFrame, tokenizer_file: str | None = None) -> Callable
 
     def encoder() -> WordEncoder:
         if "encoder" not in held.value:
-            held.value["encoder"] = WordEncoder(held.value["file"])
+            held.value["encoder"] = kind(held.value["file"])
         return held.value["encoder"]
 
     return encoder

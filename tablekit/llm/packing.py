@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablekit.llm.bpe import load_encoder
+from tablekit.llm.bpe import RankEncoder, load_encoder
 from tablekit.llm.texts import map_texts, shared_checkpoint
 
 #: lengths in one sequence, and how many sequences are filled that way
@@ -101,7 +101,7 @@ def fillings(counts: np.ndarray, space: int, most: int) -> list[tuple[int, ...]]
 
 
 def complete_bins(counts: np.ndarray, capacity: int, *, branches: int = 2,
-                  nodes: int = 20_000) -> Plan:
+                  nodes: int = 3_000) -> Plan:
     """The best plan found in ``nodes`` steps of branch and bound; fewer if a
     plan meets the lower bound. ``counts[n]`` documents have length ``n``."""
     best = best_fit(counts, capacity)
@@ -194,7 +194,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, *, capaci
     32-bit integers), ``sequence_id`` and ``offset``. Null and empty texts are
     a lone separator.
     """
-    encoder = load_encoder(docs, tokenizer_file)
+    encoder = load_encoder(docs, tokenizer_file, RankEncoder)
 
     def setup():
         own, end = encoder(), separator.to_bytes(4, "little")
