@@ -79,7 +79,8 @@ def plan_probes(sample: np.ndarray, n: int, radius: int, most_flips: int = 2) ->
         width = mask.bit_count()
         probes = sum(comb(width, k) for k in range(flips + 1))
         near = np.bitwise_count((left ^ right) & np.uint64(mask)) <= flips
-        return n * probes + n * n / 2 * max(near.mean(), probes / 2**width)
+        # a probe is shuffled, a candidate only compared
+        return 20 * n * probes + n * n / 2 * max(near.mean(), probes / 2**width)
 
     order = np.random.default_rng(0).integers(0, len(sample), (2, 200_000))
     left, right = sample[order[0]], sample[order[1]]
