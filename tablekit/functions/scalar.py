@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Invoice times are exported as month-first text without zero padding,
 # such as "12/1/2009 7:43".
-INVOICE_DATE_PATTERN = "M/d/yyyy H:mm"
+INVOICE_DATE_PATTERN = "M/d/yyyy H:m"
 
 # Money is carried as whole ten-thousandths of a pound in 64-bit integers: a
 # price with cents becomes an exact integer, so products and sums are exact
@@ -102,6 +102,10 @@ def literal_array(values: Sequence[float]) -> Column:
     return F.array(*[F.lit(float(v)) for v in values]).cast("array<double>")
 
 
+NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+NUMBER_LIST = rf"^\s*\[\s*({NUMBER}\s*(,\s*{NUMBER}\s*)*)?\]\s*$"
+
+
 def parse_thresholds(c: Column | str) -> Column:
     """JSON list text such as ``[1.5, 3]`` as an array of doubles.
 
@@ -109,7 +113,8 @@ def parse_thresholds(c: Column | str) -> Column:
     array.
     """
     arr = F.from_json(_col(c), "array<double>")
-    return F.when(F.exists(arr, lambda x: x.isNull()), F.lit(None)).otherwise(arr)
+    # the parser stops after the first value and takes quoted NaN for a number
+    return F.when(_col(c).rlike(NUMBER_LIST) & ~F.exists(arr, lambda x: x.isNull()), arr)
 
 
 def count_below(

@@ -41,7 +41,8 @@ def read_csv(
     the same name, wherever it stands, and typed as declared; text that does
     not convert (say ``abc`` in an integer column) fails the read instead of
     becoming NULL. Without it Spark infers the types from the data, at the
-    cost of an extra pass. ``multi_line`` admits quoted fields holding line
+    cost of an extra pass. Files with another header order than the first fail
+    the read. ``multi_line`` admits quoted fields holding line
     breaks, at the price of reading each file in one task.
     """
     reader = spark.read.options(**CSV_READ_OPTIONS).option("mode", "FAILFAST")
@@ -50,7 +51,9 @@ def read_csv(
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     fields = schema if isinstance(schema, StructType) else spark.createDataFrame([], schema).schema
-    raw = reader.csv(path)
+    # columns are read by position, so files whose header differs must fail
+    header = StructType([StructField(name, StringType()) for name in reader.csv(path).columns])
+    raw = reader.schema(header).option("enforceSchema", "false").csv(path)
     missing = [f.name for f in fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV header lacks columns {missing}")

@@ -169,7 +169,7 @@ def event_time(day_col: str = "invoice_day", text_col: str = "invoice_date"):
     """The local invoice time as an instant whose UTC calendar day is the
     local calendar day, so one-day event-time windows are calendar days
     whatever the session time zone."""
-    local = F.to_timestamp_ntz(F.col(text_col), F.lit("M/d/yyyy H:mm"))
+    local = F.to_timestamp_ntz(F.col(text_col), F.lit("M/d/yyyy H:m"))
     seconds = (
         F.unix_date(F.col(day_col)).cast("long") * 86400
         + F.hour(local).cast("long") * 3600
