@@ -102,7 +102,8 @@ def with_next(docs: DataFrame, doc_id: str, text: str, ranges: int = 64,
         return F.lit(a * parts) + F.least(F.floor(share * parts), F.lit(parts - 1))
 
     # rows without an id come last
-    placed = docs.withColumn("bucket", F.coalesce(bucket(0, len(bounds) - 1), F.lit(-1)).cast("bigint"))
+    placed = docs.withColumn("bucket", F.when(key.isNull(), F.lit(-1)).otherwise(
+        bucket(0, len(bounds) - 1)).cast("bigint"))
     head = F.max(F.struct(F.col(doc_id), "print_key")).alias("head")
     heads = [(b, *h) for b, h in placed.groupBy("bucket").agg(head).orderBy("bucket").collect()]
     # at most `ranges` * 1024 buckets
