@@ -132,7 +132,10 @@ def train(p: dict[str, np.ndarray], texts: list[np.ndarray], past: dict[str, np.
         h = states[-1]
         flat, words = states.reshape(-1, HIDDEN), target.ravel()
         used = (owner.ravel() >= 0).astype(np.float32)[:, None] / max(1, int((owner >= 0).sum()))
-        g = {k: np.zeros_like(v) for k, v in p.items()}
+        g = {k: np.zeros_like(v) for k, v in p.items() if k != "input"}
+        # only words of this window have a gradient
+        seen, place = np.unique(before, return_inverse=True)
+        place, by_word = place.reshape(before.shape), np.zeros((len(seen), 3 * HIDDEN), np.float32)
         error = _softmax(flat @ p["classes"] + p["class_bias"])
         error[np.arange(len(words)), words // CLASS] -= 1
         error *= used
@@ -153,8 +156,10 @@ def train(p: dict[str, np.ndarray], texts: list[np.ndarray], past: dict[str, np.
             dz, dr = d * (c - was) * z * (1 - z), dc * u * r * (1 - r)
             du = np.concatenate([dz, dr, dc * r], 1)
             g["state"] += was.T @ du
-            np.add.at(g["input"], before[t], np.concatenate([dz, dr, dc], 1))
+            np.add.at(by_word, place[t], np.concatenate([dz, dr, dc], 1))
             later = (d * (1 - z) + du @ p["state"].T) * ~fresh[t][:, None]
-        for k in p:
+        past["input"][seen] += by_word**2
+        p["input"][seen] -= rate * by_word / (np.sqrt(past["input"][seen]) + 1e-6)
+        for k in g:
             past[k] += g[k] ** 2
             p[k] -= rate * g[k] / (np.sqrt(past[k]) + 1e-6)

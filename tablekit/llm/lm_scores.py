@@ -95,7 +95,7 @@ def _train(docs: DataFrame, frequent, start: dict[str, np.ndarray], trainers: in
 
     sample = docs.select(F.xxhash64(text).alias("key"), text)
     numbered = shared_checkpoint(map_texts(sample, lambda: number, "words array<int>", keep=["key"],
-                                           text=text).repartition(trainers, "key"))
+                                           text=text).repartition(trainers))
     for _ in range(rounds):
         held = docs.sparkSession.sparkContext.broadcast(start)
 
