@@ -32,13 +32,38 @@ def initial(counts: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
+ONES = np.ones(CLASS, np.float32)
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(1, keepdims=True))
-    return x / x.sum(1, keepdims=True)
+    """Softmax of each row, in place."""
+    x -= x.max(1, keepdims=True)
+    np.exp(x, out=x)
+    x /= (x @ ONES)[:, None]
+    return x
+
+
+def _log_share(x: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Logarithm of the softmax of each row at its ``column``; changes ``x``."""
+    x -= x.max(1, keepdims=True)
+    chosen = x[np.arange(len(x)), column]
+    np.exp(x, out=x)
+    return chosen - np.log(x @ ONES)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+    """The logistic function, in place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
+
+
+def _step(values: np.ndarray, past: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    """Move ``values`` against the gradient, less where ``past`` ones were large."""
+    past += gradient**2
+    values -= rate * gradient / (np.sqrt(past) + 1e-6)
 
 
 def _lanes(texts: list[np.ndarray], lanes: int, window: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -79,15 +104,20 @@ def _lanes(texts: list[np.ndarray], lanes: int, window: int) -> Iterator[tuple[n
 def _run(p: dict[str, np.ndarray], before: np.ndarray, fresh: np.ndarray, h: np.ndarray) -> tuple:
     """States after each step, and what backpropagation needs."""
     states, kept = np.empty((*before.shape, HIDDEN), np.float32), []
-    for t in range(len(before)):
-        h = h * ~fresh[t][:, None]
-        x, u = p["input"][before[t]], h @ p["state"]
+    inputs, goes_on = p["input"][before], (~fresh).astype(np.float32)[..., None]
+    for x, on, state in zip(inputs, goes_on, states):
+        h = h * on
+        u = h @ p["state"]
         gates = _sigmoid(x[:, : 2 * HIDDEN] + u[:, : 2 * HIDDEN])
         z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        c = np.tanh(x[:, 2 * HIDDEN:] + r * u[:, 2 * HIDDEN:])
+        c = r * u[:, 2 * HIDDEN:]
+        c += x[:, 2 * HIDDEN:]
+        np.tanh(c, out=c)
         kept.append((h, z, r, c, u[:, 2 * HIDDEN:]))
-        h = h + z * (c - h)
-        states[t] = h
+        np.subtract(c, h, out=state)
+        state *= z
+        state += h
+        h = state
     return states, kept
 
 
@@ -109,15 +139,10 @@ def log_likelihood(p: dict[str, np.ndarray], texts: list[np.ndarray], lanes: int
         h = states[-1]
         used = owner.ravel() >= 0
         flat, words = states.reshape(-1, HIDDEN)[used], target.ravel()[used]
-        logits = flat @ p["classes"] + p["class_bias"]
-        top = logits.max(1)
-        found = (logits[np.arange(len(words)), words // CLASS] - top
-                 - np.log(np.exp(logits - top[:, None]).sum(1)))
+        found = _log_share(flat @ p["classes"] + p["class_bias"], words // CLASS)
         for c, rows in _by_class(words):
-            logits = flat[rows] @ p["members"][c] + p["member_bias"][c]
-            top = logits.max(1)
-            found[rows] += (logits[np.arange(len(rows)), words[rows] % CLASS] - top
-                            - np.log(np.exp(logits - top[:, None]).sum(1)))
+            found[rows] += _log_share(flat[rows] @ p["members"][c] + p["member_bias"][c],
+                                      words[rows] % CLASS)
         out += np.bincount(owner.ravel()[used], found, len(texts))
     return out
 
@@ -132,34 +157,35 @@ def train(p: dict[str, np.ndarray], texts: list[np.ndarray], past: dict[str, np.
         h = states[-1]
         flat, words = states.reshape(-1, HIDDEN), target.ravel()
         used = (owner.ravel() >= 0).astype(np.float32)[:, None] / max(1, int((owner >= 0).sum()))
-        g = {k: np.zeros_like(v) for k, v in p.items() if k != "input"}
-        # only words of this window have a gradient
-        seen, place = np.unique(before, return_inverse=True)
-        place, by_word = place.reshape(before.shape), np.zeros((len(seen), 3 * HIDDEN), np.float32)
         error = _softmax(flat @ p["classes"] + p["class_bias"])
         error[np.arange(len(words)), words // CLASS] -= 1
         error *= used
-        g["classes"], g["class_bias"] = flat.T @ error, error.sum(0)
         back = error @ p["classes"].T
+        _step(p["classes"], past["classes"], flat.T @ error, rate)
+        _step(p["class_bias"], past["class_bias"], error.sum(0), rate)
+        # classes and words that this window lacks have no gradient
         for c, rows in _by_class(words):
             error = _softmax(flat[rows] @ p["members"][c] + p["member_bias"][c])
             error[np.arange(len(rows)), words[rows] % CLASS] -= 1
             error *= used[rows]
-            g["members"][c], g["member_bias"][c] = flat[rows].T @ error, error.sum(0)
             back[rows] += error @ p["members"][c].T
+            _step(p["members"][c], past["members"][c], flat[rows].T @ error, rate)
+            _step(p["member_bias"][c], past["member_bias"][c], error.sum(0), rate)
         back = back.reshape(states.shape)
-        later = np.zeros_like(back[0])
+        later, state = np.zeros_like(back[0]), np.zeros_like(p["state"])
+        by_step = np.empty((*before.shape, 3 * HIDDEN), np.float32)
         for t in range(len(before) - 1, -1, -1):
             was, z, r, c, u = kept[t]
             d = back[t] + later
             dc = d * z * (1 - c * c)
             dz, dr = d * (c - was) * z * (1 - z), dc * u * r * (1 - r)
             du = np.concatenate([dz, dr, dc * r], 1)
-            g["state"] += was.T @ du
-            np.add.at(by_word, place[t], np.concatenate([dz, dr, dc], 1))
+            state += was.T @ du
+            by_step[t] = np.concatenate([dz, dr, dc], 1)
             later = (d * (1 - z) + du @ p["state"].T) * ~fresh[t][:, None]
+        _step(p["state"], past["state"], state, rate)
+        order = np.argsort(before, axis=None, kind="stable")
+        seen, first = np.unique(before.ravel()[order], return_index=True)
+        by_word = np.add.reduceat(by_step.reshape(-1, 3 * HIDDEN)[order], first)
         past["input"][seen] += by_word**2
         p["input"][seen] -= rate * by_word / (np.sqrt(past["input"][seen]) + 1e-6)
-        for k in g:
-            past[k] += g[k] ** 2
-            p[k] -= rate * g[k] / (np.sqrt(past[k]) + 1e-6)
