@@ -9,15 +9,15 @@ The plan never gathers the values in one place:
 
 1. values are counted per distinct value (map-side combine, so a value held
    by a third of the rows is one row after the first stage);
-2. distinct values fall into at most ``buckets`` coarse buckets by a monotone
-   function of the value (equal width on a sign-preserving log scale between
-   the smallest and largest value, so long tails do not crowd one bucket);
+2. distinct values fall into at most ``buckets`` buckets, whose edges come from
+   a quantile sketch of the distinct values, so each bucket holds about the
+   same number of them however the values are spread;
 3. per-bucket totals (at most ``buckets`` rows) get running offsets;
 4. each target rank is matched to its bucket, and running counts are taken
    inside the target buckets only, one bucket per task;
 5. the value whose running count first covers the rank is the answer.
 
-The small per-measure tables (value ranges, bucket offsets, wanted ranks)
+The small per-measure tables (bucket edges, bucket offsets, wanted ranks)
 are broadcast; their sizes are fixed by the number of columns, buckets and
 probabilities. Fitted numbers that a row-level plan needs afterwards
 (histogram edges, fences, cut points) re-enter it as scalar subqueries,
@@ -60,6 +60,14 @@ def known_values(df: DataFrame, col: str | Column) -> DataFrame:
     return df.select(v.alias("v")).where(v.isNotNull() & ~F.isnan(v))
 
 
+def _edges_below(v: Column, edges: Column, buckets: int) -> Column:
+    """How many of the ascending ``edges`` (fewer than ``buckets``) lie below
+    ``v``, by binary search."""
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(buckets.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda found, step: F.when(
+        F.get(edges, found + step - 1) < v, found + step).otherwise(found))
+
+
 def exact_quantiles(
     df: DataFrame,
     col: str | Column,
@@ -88,7 +96,7 @@ def exact_quantiles_of_columns(
 
     The columns are stacked into (measure, value) rows in one scan and every
     step of ``exact_quantiles`` runs per measure; the per-measure tables
-    (ranges, bucket offsets, wanted ranks) have one row per measure, bucket or
+    (edges, bucket offsets, wanted ranks) have one row per measure, bucket or
     probability, a size fixed by the arguments, so they are broadcast.
     """
     fracs = [_fraction(q) for q in probs]
@@ -100,23 +108,13 @@ def exact_quantiles_of_columns(
     vals = stacked.where(F.col("v").isNotNull() & ~F.isnan("v"))
     counts = vals.groupBy("measure", "v").agg(F.count(F.lit(1)).alias("c"))
 
-    t = F.signum(F.col("v")) * F.log1p(F.abs(F.col("v")))
-    inf = F.lit(float("inf"))
-    finite_t = F.when(F.abs(t) < inf, t)
-    ranges = counts.groupBy("measure").agg(
-        F.min(finite_t).alias("tmin"), F.max(finite_t).alias("tmax"), F.sum("c").alias("n")
-    )
-    span = F.col("tmax") - F.col("tmin")
-    scaled = F.floor((t - F.col("tmin")) / span * F.lit(buckets))
-    bucket = (
-        F.when(t == -inf, F.lit(0))
-        .when(t == inf, F.lit(buckets - 1))
-        .when(span > 0, F.greatest(F.lit(0), F.least(scaled, F.lit(buckets - 1))))
-        .otherwise(F.lit(0))
-        .cast("int")
-    )
-    keyed = counts.join(F.broadcast(ranges), "measure").select(
-        "measure", "v", "c", bucket.alias("bucket"))
+    inner = [k / buckets for k in range(1, buckets)]
+    edges = (F.percentile_approx("v", inner, 8 * buckets) if inner
+             else F.first(F.array().cast("array<double>")))
+    ranges = counts.groupBy("measure").agg(edges.alias("edges"), F.sum("c").alias("n"))
+    # the filter keeps the counts in use here, so both sides share one scan
+    keyed = counts.join(F.broadcast(ranges.where("n > 0")), "measure").select(
+        "measure", "v", "c", _edges_below(F.col("v"), F.col("edges"), buckets).alias("bucket"))
 
     sizes = keyed.groupBy("measure", "bucket").agg(F.sum("c").alias("bc"))
     before = Window.partitionBy("measure").orderBy("bucket").rowsBetween(

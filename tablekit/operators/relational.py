@@ -11,14 +11,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Band tables up to this many rows are broadcast to every task of a range
-# join, where each row is compared with every band; larger ones are joined on
-# a grid of value cells instead, so a row meets only the bands of its cell.
-BROADCAST_BAND_LIMIT = 256
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -134,77 +129,69 @@ def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
 
 
 def range_join(
-    df: DataFrame,
-    value: str | Column,
-    bands: DataFrame,
-    lo: str = "lo",
-    hi: str = "hi",
-    *,
-    broadcast_limit: int = BROADCAST_BAND_LIMIT,
+    df: DataFrame, value: str | Column, bands: DataFrame, lo: str = "lo", hi: str = "hi"
 ) -> DataFrame:
     """Left join every row to each band with ``lo <= value < hi``.
 
     Rows in no band (NULL, NaN, gaps) keep NULL band columns; overlapping
-    bands give a row several matches. A band table of at most
-    ``broadcast_limit`` rows (counted first, stopping at the limit) is
-    broadcast; a larger one is joined on a grid of value cells so that the
-    join stays a partitioned equi-join.
+    bands give a row several matches. Values and bands meet in cells of a
+    regular grid, so this is an equi-join for a band table of any size. A cell
+    is as wide as the average band, which makes at most three copies per band.
     """
-    v = _col(value)
-    n_bands = bands.limit(broadcast_limit + 1).count()
-    cond = (v >= F.col(lo)) & (v < F.col(hi))
-    if n_bands <= broadcast_limit:
-        return df.join(F.broadcast(bands), cond, "left")
-    return _gridded_range_join(df, v, bands, lo, hi, n_bands)
+    value_at, cell_at, grid_at = "_band_value", "_band_cell", "_band_grid"
+    inf = F.lit(float("inf"))
 
+    def finite(name: str) -> Column:
+        c = F.col(name).cast("double")
+        return F.when(~F.isnan(c) & (F.abs(c) < inf), c)
 
-def _gridded_range_join(
-    df: DataFrame, v: Column, bands: DataFrame, lo: str, hi: str, n_bands: int
-) -> DataFrame:
-    def finite(c: Column) -> Column:
-        return F.when(~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))), c)
-
-    span = bands.agg(
-        F.min(finite(F.col(lo))).alias("lo_min"), F.max(finite(F.col(hi))).alias("hi_max")
-    ).first()
-    lo_min = span["lo_min"] if span["lo_min"] is not None else 0.0
-    hi_max = span["hi_max"] if span["hi_max"] is not None else lo_min + 1.0
-    width = max((hi_max - lo_min) / max(n_bands, 1), 1e-12)
-    first, last = float(int(lo_min // width)), float(int(hi_max // width))
-
-    def cell(x: Column) -> Column:
-        return F.least(F.greatest(F.floor(x / F.lit(width)), F.lit(first)), F.lit(last))
-
-    cell_col = "_band_cell"
-    gridded = bands.withColumn(
-        cell_col,
-        F.explode(F.sequence(cell(F.col(lo)).cast("long"), cell(F.col(hi)).cast("long"))),
-    )
-    keyed = df.withColumn(cell_col, cell(v).cast("long"))
-    cond = (keyed[cell_col] == gridded[cell_col]) & (v >= gridded[lo]) & (v < gridded[hi])
-    return keyed.join(gridded, cond, "left").drop(keyed[cell_col]).drop(gridded[cell_col])
-
+    def inside(c: Column, first: Column, last: Column) -> Column:
+        return F.least(F.greatest(c.cast("double"), first), last)
 
-def with_band_label(df: DataFrame, bands: DataFrame, value: Column, out: str, *,
-                    limit: int = BROADCAST_BAND_LIMIT) -> DataFrame:
+    # bands without room for a value match nothing
+    bands = bands.where(F.col(lo) < F.col(hi))
+    edges = bands.agg(
+        F.coalesce(F.least(F.min(finite(lo)), F.min(finite(hi))), F.lit(0.0)).alias("first"),
+        F.coalesce(F.greatest(F.max(finite(lo)), F.max(finite(hi))), F.lit(0.0)).alias("last"),
+    )
+    span = edges.select(F.struct("first", "last").alias("s")).scalar()
+    first, last = F.col("s.first"), F.col("s.last")
+    width = F.avg(inside(F.col(hi), first, last) - inside(F.col(lo), first, last))
+    grid = bands.select(lo, hi).withColumn("s", span).agg(width.alias("w")).select(F.struct(
+        span["first"].alias("first"), span["last"].alias("last"),
+        F.when(F.col("w") > 0, F.col("w")).otherwise(F.lit(1.0)).alias("width")).alias("g")).scalar()
+
+    def cell(c: Column) -> Column:
+        g = F.col(grid_at)
+        at = inside(c, g["first"], g["last"]) - g["first"]
+        return F.when(c.isNotNull(), F.floor(at / g["width"]).cast("long"))
+
+    placed = bands.withColumn(grid_at, grid).withColumn(
+        cell_at, F.explode(F.sequence(cell(F.col(lo)), cell(F.col(hi))))).drop(grid_at)
+    keyed = df.withColumn(value_at, _col(value)).withColumn(grid_at, grid).withColumn(
+        cell_at, cell(F.col(value_at))).drop(grid_at)
+    v = keyed[value_at]
+    met = (keyed[cell_at] == placed[cell_at]) & (v >= placed[lo]) & (v < placed[hi])
+    return keyed.join(placed, met, "left").drop(value_at, cell_at)
+
+
+def with_band_label(df: DataFrame, bands: DataFrame, value: Column, out: str) -> DataFrame:
     """Add ``out``: label of the first band (by lo, hi, label) holding
     ``value``, NULL when none does; one output row per input row even if bands
-    overlap. The band table is checked to have at most ``limit`` rows and
-    then travels to tasks as one constant array."""
-    n = bands.limit(limit + 1).count()
-    if n > limit:
-        raise ValueError(f"band table has more than {limit} rows; use range_join")
-    arr = bands.agg(
-        F.array_sort(F.collect_list(F.struct("lo", "hi", "label"))).alias("b")
-    ).scalar()
-    bands_col = "_bands"
-    hit = F.filter(F.col(bands_col),
-                   lambda b: (value >= b.getField("lo")) & (value < b.getField("hi")))
-    return (
-        df.withColumn(bands_col, arr)
-        .withColumn(out, F.try_element_at(hit, F.lit(1)).getField("label"))
-        .drop(bands_col)
+    overlap.
+
+    A band only counts from where all earlier bands have ended, which leaves
+    pieces that do not overlap. The pieces are cut in one ordered pass over the
+    band table; rows never take part in that pass.
+    """
+    start, end = "_piece_lo", "_piece_hi"
+    earlier = Window.orderBy("lo", "hi", "label").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (
+        bands.where(F.col("lo") < F.col("hi"))
+        .select(F.greatest("lo", F.max("hi").over(earlier)).alias(start),
+                F.col("hi").alias(end), F.col("label").alias(out))
     )
+    return range_join(df, value, pieces, start, end).drop(start, end)
 
 
 def sort_rows(df: DataFrame, by: Sequence[str] | str, descending: bool = False) -> DataFrame:

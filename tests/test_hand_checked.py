@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,14 +156,34 @@ def test_overlapping_bands_multiply_rows(spark):
     assert relational.range_join(df, "w", bands).count() == 2
 
 
-def test_gridded_range_join_matches_broadcast(spark, weights, bands):
-    wide = relational.range_join(weights, "weight", bands, broadcast_limit=0)
-    narrow = relational.range_join(weights, "weight", bands)
-
-    def key(r):
-        return (r.hero_id, r.label or "")
-
-    assert sorted(map(key, wide.collect())) == sorted(map(key, narrow.collect()))
+@pytest.mark.parametrize("n", [9, 257, 10_000])
+def test_bands_of_any_number_match_brute_force(spark, n):
+    rng = random.Random(n)
+    lows = [float(rng.randrange(-50, 2 * n)) for _ in range(n - 3)]
+    bands = [(lo, lo + rng.choice([0.0, 0.5, 1.0, 3.0, 40.0]), f"b{i}") for i, lo in enumerate(lows)]
+    bands += [(float("-inf"), -45.0, "low"), (2.0 * n, float("inf"), "high"), (5.0, 2.0, "reversed")]
+    values = [None, float("nan"), -1e9, 1e9, 0.0, -45.0] + [rng.uniform(-60, 2 * n + 50) for _ in range(60)]
+    rows = spark.createDataFrame(list(enumerate(values)), "id int, w double")
+    table = spark.createDataFrame(bands, "lo double, hi double, label string")
+    held = {i: sorted(b for b in bands if v is not None and b[0] <= v < b[1])
+            for i, v in enumerate(values)}
+    found = relational.range_join(rows, "w", table).select("id", "label").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        ((i, b) for i, bs in held.items() for b in ([b[2] for b in bs] or [None])), key=str)
+    first = relational.with_band_label(rows, table, F.col("w"), "band").select("id", "band").collect()
+    assert dict(map(tuple, first)) == {i: bs[0][2] if bs else None for i, bs in held.items()}
+    assert len(first) == len(values)
+
+
+def test_quantile_buckets_stay_even_with_an_outlier(spark):
+    values = spark.range(20_000).select((F.lit(1.6e9) + F.col("id") * 5000).alias("v")).union(
+        spark.createDataFrame([(0.0,)], "v double"))
+    edges = values.agg(F.percentile_approx("v", [k / 64 for k in range(1, 64)], 512).alias("e")).first().e
+    sizes = values.groupBy(distribution._edges_below(
+        F.col("v"), F.array(*map(F.lit, edges)), 64).alias("b")).count().collect()
+    assert max(r["count"] for r in sizes) < 0.03 * 20_001
+    assert [r.value for r in distribution.exact_quantiles(values, "v", [0, 0.5, 1]).orderBy("q").collect()] == [
+        0.0, 1.6e9 + 9_999 * 5000, 1.6e9 + 19_999 * 5000]
 
 
 def test_standardize_without_centering(spark):
