@@ -32,7 +32,8 @@ def jobs() -> dict[str, Job]:
         "approx_hero_weight_quantiles", "hero_weight_histogram", "per_batch_weight_histogram",
         "hero_weight_in_kg", "hero_heavy_flag", "hero_measure_fences", "hero_weight_outliers",
         "hero_measure_outliers", "hero_weight_cut_index", "hero_weight_percentile_score",
-        "hero_weight_band_assign", "hero_weight_band_counts", "hero_weight_band_counts_imputed",
+        "hero_weight_band_assign", "hero_weight_python_functions",
+        "hero_weight_band_counts", "hero_weight_band_counts_imputed",
         "hero_weight_scaled", "hero_weight_features", "hero_powers_join", "unmatched_hero_names",
         "duplicate_hero_names", "powers_per_hero", "power_prevalence", "distinct_races",
         "race_distinct_count", "hero_distinct_profile", "hero_null_profile", "hero_weight_summary",

@@ -13,13 +13,14 @@ compares.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.scalar import count_below, parse_thresholds
-from tablekit.operators import distribution, features, profile, relational
+from tablekit.operators import distribution, features, profile, relational, udfs
 from tablekit.sources.files import fresh_folder, read_csv, write_table
 from tablekit.sources.tables import (
     HERO_COLUMNS,
@@ -322,6 +323,25 @@ def threshold_text_index(df: DataFrame, value: str = "weight", cuts_text: str =
     return df.withColumn(out, count_below(F.col(value), parse_thresholds(F.col(cuts_text))))
 
 
+def hero_weight_python_functions(spark: SparkSession, root: str, cuts=WEIGHT_CUTS) -> DataFrame:
+    """Kilograms and cut index of each weight, computed by plain Python
+    functions: the pattern for logic that Spark's expressions cannot state."""
+    factor = POUNDS_TO_KG
+    heroes = _heroes(spark, root).select("hero_id", "weight")
+    in_kg = udfs.apply_scalar(heroes, lambda pounds: pounds * factor, "weight", "weight_kg", "double")
+    placed = udfs.apply_multi(
+        in_kg.withColumn("cuts", F.array(*[F.lit(float(c)) for c in sorted(cuts)])),
+        lambda weight, limits: None if weight != weight else bisect_left(limits, weight),
+        ["weight", "cuts"], "cut_index", "int")
+    return placed.drop("cuts")
+
+
+HERO_WEIGHT_PYTHON_FUNCTIONS_SQL = (
+    "SELECT hero_id, weight, weight * 0.4536::DOUBLE AS weight_kg, cut_index FROM ("
+    + HERO_WEIGHT_CUT_INDEX_SQL + ")"
+)
+
+
 def hero_weight_percentile_score(spark: SparkSession, root: str, x: int = 100) -> DataFrame:
     """Known weights scored from x (lightest percentile) down to 1 against the
     exact k/x-quantile cuts; equal weights share a score, NaN gives NULL."""

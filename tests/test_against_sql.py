@@ -25,6 +25,8 @@ JOBS = {
     "hero_weight_percentile_score": (heroes.hero_weight_percentile_score,
                                      heroes.HERO_WEIGHT_PERCENTILE_SCORE_SQL),
     "hero_weight_band_assign": (heroes.hero_weight_band_assign, heroes.HERO_WEIGHT_BAND_ASSIGN_SQL),
+    "hero_weight_python_functions": (heroes.hero_weight_python_functions,
+                                     heroes.HERO_WEIGHT_PYTHON_FUNCTIONS_SQL),
     "hero_weight_band_counts": (heroes.hero_weight_band_counts, heroes.HERO_WEIGHT_BAND_COUNTS_SQL),
     "hero_weight_band_counts_imputed": (heroes.hero_weight_band_counts_imputed,
                                         heroes.HERO_WEIGHT_BAND_COUNTS_IMPUTED_SQL),
