@@ -90,6 +90,13 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
+def is_shared(master: str, folder: str) -> bool:
+    """Whether all machines of a session with this master can reach ``folder``,
+    judged by its scheme: plain ``local`` sessions have one machine."""
+    one_machine = master == "local" or master.startswith("local[")
+    return one_machine or not folder.startswith("file:")
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder this session keeps checkpoints and written tables in.
 
@@ -97,6 +104,7 @@ def work_dir(spark: SparkSession) -> str:
     the session's warehouse folder gets a ``tablekit-work`` subfolder, which is
     also registered as the checkpoint folder (where the session allows it) so
     ``DataFrame.checkpoint`` and streaming state land in the same shared place.
+    On a cluster whose warehouse is a local folder this raises an error.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
@@ -106,6 +114,9 @@ def work_dir(spark: SparkSession) -> str:
             folder = None
     if not folder:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not is_shared(spark.conf.get("spark.master", "local"), warehouse):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors share; "
+                             f"the warehouse {warehouse} is on a local disk")
         folder = f"{warehouse.rstrip('/')}/tablekit-work"
         try:
             spark.sparkContext.setCheckpointDir(folder)

@@ -12,6 +12,7 @@ from tablekit.sources import (
     work_dir,
     write_csv,
 )
+from tablekit.sources import files
 
 # Odd invoice lines made up for the test: separators, quotes, line breaks,
 # padding, empty text next to NULL, NaN, and a large id.
@@ -128,3 +129,10 @@ def test_monitor_scans_once_without_expand(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1
     assert "Expand" not in plan
+
+
+def test_clusters_need_a_shared_work_folder():
+    assert files.is_shared("local[8]", "file:/data/warehouse")
+    assert files.is_shared("yarn", "hdfs://store/warehouse")
+    assert not files.is_shared("spark://host:7077", "file:/data/warehouse")
+    assert not files.is_shared("local-cluster[2,1,1024]", "file:/data/warehouse")
