@@ -11,7 +11,7 @@ Sinks are idempotent per micro-batch and never delete anything: the
 clean-lines job uses the file sink (its commit log makes each batch visible
 exactly once), and the ``foreachBatch`` jobs append to a folder named by the
 batch id. A batch replayed after a failure writes the same rows again, and
-readers keep one copy per key: the newest batch's row, or the maximum day.
+readers keep one copy per key: the newest batch's row, or the largest value.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import datetime as dt
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -112,10 +112,9 @@ def append_batches_to(folder: str) -> Callable[[DataFrame, int], None]:
 def latest_rows(updates: DataFrame, keys: list[str]) -> DataFrame:
     """The newest row of every key in a table of per-batch updates; copies
     written by a replayed batch are identical, so one of them is kept."""
-    newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return (
-        updates.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).drop("_n", "batch_id")
-    )
+    rest = [c for c in updates.columns if c not in (*keys, "batch_id")]
+    newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch_id").alias("newest"))
+    return newest.select(*keys, "newest.*")
 
 
 def run_daily_sales(spark: SparkSession, source: str, target: str, checkpoint: str, *,
@@ -125,8 +124,8 @@ def run_daily_sales(spark: SparkSession, source: str, target: str, checkpoint: s
 
     The stream keeps running totals per (country, day, invoice, customer) in
     its state store; every micro-batch writes the rows it changed to
-    ``target`` under its batch id. The returned table takes the newest row of
-    every key and rolls it up to (country, day) with exact distinct counts of
+    ``target`` under its batch id. The returned table takes the final totals of
+    every key and rolls them up to (country, day) with exact distinct counts of
     invoices and customers.
     """
     lines = clean_lines(read_lines_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
@@ -146,9 +145,10 @@ def run_daily_sales(spark: SparkSession, source: str, target: str, checkpoint: s
 
 
 def daily_sales_table(spark: SparkSession, target: str) -> DataFrame:
-    """Roll the stored per-invoice running totals up to (country, day)."""
-    keys = ["country", "invoice_day", "invoice", "customer_id"]
-    current = latest_rows(spark.read.parquet(target), keys)
+    """Roll the stored per-invoice running totals up to (country, day). Clean
+    lines only add to a total, so a key's largest totals are its newest."""
+    current = spark.read.parquet(target).groupBy("country", "invoice_day", "invoice", "customer_id").agg(
+        F.max("amount").alias("amount"), F.max("lines").alias("lines"))
     return current.groupBy("country", F.col("invoice_day").alias("day")).agg(
         money(F.sum("amount")).alias("sales"),
         F.sum("lines").alias("lines"),
@@ -182,9 +182,12 @@ def run_watermarked_daily_sales(spark: SparkSession, source: str, target: str, c
                                 lateness: str = "3 days", *,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-country daily sales over one-day event-time windows, dropping lines
-    whose time is more than ``lateness`` behind the latest time seen.
+    of days that ended ``lateness`` or more before the latest time seen.
 
-    The watermark lets the state of closed days be dropped, so state stays
+    Whole days are dropped: a line counts as long as its day has not ended that
+    long ago, even if the line's own time has passed the limit. Times seen in one
+    micro-batch make lines late from the second one after it on, so lines that
+    arrive together are never late to each other. The watermark lets the state of closed days be dropped, so state stays
     bounded by the days still open; updated rows are written per batch and
     the newest row per (country, day) is returned.
     """
@@ -213,58 +216,72 @@ def run_watermarked_daily_sales(spark: SparkSession, source: str, target: str, c
     return latest_rows(spark.read.parquet(target), ["country", "day"])
 
 
-def streaming_daily_sales_watermarked(spark: SparkSession, root: str) -> DataFrame:
-    """Watermarked per-country daily sales from the streamed lines of ``root``."""
-    work = fresh_folder(spark, "daily-sales-watermarked")
-    return run_watermarked_daily_sales(spark, table_path(root, "invoice_lines"), f"{work}/updates",
-                                       f"{work}/checkpoint")
+# ---------------------------------------------------------------- stored table merges
 
 
-# ---------------------------------------------------------------- stored table merges
+BUCKETS = 64
 
 
-def _stored_before(spark: SparkSession, table: str, version: int) -> DataFrame | None:
-    if version == 0:
-        return None
+def _commits(spark: SparkSession, table: str) -> DataFrame | None:
+    """The table's log of written buckets, or None before the first merge."""
     try:
-        stored = spark.read.parquet(table)
-    except AnalysisException:
-        return None
-    older = stored.where(F.col("version") < version)
-    latest = older.agg(F.max("version")).first()[0]
-    if latest is None:
+        return spark.read.schema("version long, bucket int, buckets int").parquet(f"{table}/commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return older.where(F.col("version") == latest).drop("version")
 
 
-def merge_last_purchase(spark: SparkSession, table: str, batch: DataFrame, version: int) -> None:
+def _stored_rows(spark: SparkSession, table: str, commits: DataFrame | None,
+                 buckets: list[int] | None = None) -> DataFrame:
+    """The newest rows of the given buckets, or of all. Other files are not read."""
+    schema = "customer_id long, country string, last_purchase_day date"
+    paths = []
+    if commits is not None:
+        wanted = commits if buckets is None else commits.where(F.col("bucket").isin(buckets))
+        paths = [f"{table}/rows/version={r.version}/bucket={r.bucket}"
+                 for r in wanted.groupBy("bucket").agg(F.max("version").alias("version")).collect()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def _last_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("customer_id", "country").agg(F.max("last_purchase_day").alias("last_purchase_day"))
+
+
+def merge_last_purchase(spark: SparkSession, table: str, batch: DataFrame,
+                        buckets: int = BUCKETS) -> None:
     """Merge one batch of invoice lines into the stored last-purchase table.
 
-    The table keeps one folder per version; version ``v`` is the newest older
-    version merged with the batch's clean lines: new (customer, country)
-    pairs are inserted and a pair's last day only ever rises. The merge is a
-    maximum, so merging a batch twice changes nothing, and a version written
-    twice after a failure holds the same rows twice, which readers fold.
+    New (customer, country) pairs are inserted and a pair's last day only ever
+    rises, so merging a batch twice changes nothing. Customers are spread over
+    ``buckets`` by hash (a table keeps the number it began with) and a merge
+    writes a new version of the buckets that its batch touches. Readers see it
+    once the small ``commits`` log names it; files of a merge that failed
+    before are never read. Merges into one table must not overlap.
     """
-    keys = ["customer_id", "country"]
-    fresh = (
-        with_day_and_amount(batch.where(clean_condition()))
-        .select(*keys, F.col("invoice_day").alias("last_purchase_day"))
-    )
-    stored = _stored_before(spark, table, version)
-    both = fresh if stored is None else stored.unionByName(fresh)
-    merged = both.groupBy(*keys).agg(F.max("last_purchase_day").alias("last_purchase_day"))
-    merged.write.mode("append").parquet(f"{table}/version={version}")
+    commits = _commits(spark, table)
+    version = 1
+    if commits is not None:
+        last = commits.agg(F.max("version").alias("version"), F.max("buckets").alias("buckets")).first()
+        version, buckets = last.version + 1, last.buckets
+    lines = with_day_and_amount(batch.where(clean_condition()))
+    fresh = _last_days(lines.withColumnRenamed("invoice_day", "last_purchase_day")).persist()
+    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int").alias("bucket")
+    touched = [r.bucket for r in fresh.select(bucket).distinct().collect()]
+    if touched:
+        merged = _last_days(_stored_rows(spark, table, commits, touched).unionByName(fresh))
+        (merged.select("*", bucket).repartition("bucket")
+         .write.mode("append").partitionBy("bucket").parquet(f"{table}/rows/version={version}"))
+        log = spark.createDataFrame([(version, b, buckets) for b in touched],
+                                    "version long, bucket int, buckets int")
+        log.coalesce(1).write.mode("append").parquet(f"{table}/commits")
+    fresh.unpersist()
 
 
 def stored_last_purchase(spark: SparkSession, table: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """The newest version of the stored table, one row per (customer,
-    country), with days since as of ``as_of``."""
-    stored = spark.read.parquet(table)
-    latest = stored.agg(F.max("version").alias("v")).scalar()
-    newest = stored.where(F.col("version") == latest).groupBy("customer_id", "country").agg(
-        F.max("last_purchase_day").alias("last_purchase_day"))
-    return newest.select(
+    """The stored table, one row per (customer, country), with days since as of
+    ``as_of``; no rows before the first merge."""
+    return _last_days(_stored_rows(spark, table, _commits(spark, table))).select(
         "customer_id", "country", "last_purchase_day",
         days_between(F.lit(as_of), F.col("last_purchase_day")).alias("days_since"),
     )
@@ -274,11 +291,12 @@ def run_last_purchase_upsert(spark: SparkSession, source: str, table: str, check
                              max_files_per_trigger: int | None = None,
                              as_of: dt.date = AS_OF) -> DataFrame:
     """Merge every micro-batch of streamed invoice lines into the stored
-    last-purchase table, then return its newest version."""
+    last-purchase table, then return it. The table may hold rows already, also
+    from a stream with another checkpoint."""
     lines = read_lines_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_last_purchase(batch.sparkSession, table, batch, batch_id)
+        merge_last_purchase(batch.sparkSession, table, batch)
 
     query = (
         lines.writeStream.option("checkpointLocation", checkpoint)

@@ -78,18 +78,24 @@ def test_watermark_with_long_lateness_keeps_everything(spark, data_dir, folder,
     assert _same(out, exact)
 
 
-def test_watermark_drops_only_late_lines(spark, data_dir, folder, parts, scratch):
+@pytest.mark.parametrize("folder", ["sf0.01"])
+def test_watermark_drops_lines_of_days_long_ended(spark, scratch, folder):
+    from tablekit.sources import INVOICE_LINES_SCHEMA
+
     source = f"{scratch}/src"
-    _feed(parts, source)
+    # lines made up for the test: the limit is 3 days before 12/10/2010 12:00
+    batches = [[("12/10/2010 12:00", 1.0), ("12/1/2010 9:00", 2.0)],  # together: neither is late
+               [("12/10/2010 12:00", 64.0)],
+               [("12/6/2010 23:59", 4.0),  # its day ended before the limit
+                ("12/7/2010 9:00", 8.0),  # past the limit, but its day is not
+                ("12/9/2010 9:00", 16.0), ("12/10/2010 13:00", 32.0)]]
+    for batch in batches:
+        rows = [("1", "A", "x", 1, when, price, 5, "K") for when, price in batch]
+        spark.createDataFrame(rows, INVOICE_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(source)
     out = invoices.run_watermarked_daily_sales(
-        spark, source, f"{scratch}/updates", f"{scratch}/ckpt", lateness="1 day",
-        max_files_per_trigger=1)
-    lines = spark.read.parquet(f"{data_dir}/{folder}/invoice_lines.parquet")
-    exact = retail.daily_sales(retail.prepared_sales(lines)).select(
-        "country", "day", F.col("lines").alias("all_lines"))
-    joined = out.join(exact, ["country", "day"], "left")
-    assert joined.where(F.col("all_lines").isNull() | (F.col("lines") > F.col("all_lines"))).count() == 0
-    assert out.agg(F.sum("lines")).first()[0] <= exact.agg(F.sum("all_lines")).first()[0]
+        spark, source, f"{scratch}/updates", f"{scratch}/ckpt", max_files_per_trigger=1)
+    assert {(r.day.day, r.sales, r.lines) for r in out.collect()} == {
+        (1, 2.0, 1), (7, 8.0, 1), (9, 16.0, 1), (10, 97.0, 3)}
 
 
 def test_last_purchase_upsert_is_idempotent(spark, data_dir, folder, parts, scratch):
@@ -102,16 +108,30 @@ def test_last_purchase_upsert_is_idempotent(spark, data_dir, folder, parts, scra
     expected = retail.customer_recency(retail.prepared_sales(lines)).select(
         "customer_id", "country", "last_purchase_day", "days_since")
     assert _same(out, expected)
-    # merging an already applied batch again, as a new version, changes nothing
-    replay = spark.read.parquet(parts[0])
-    latest = spark.read.parquet(table).agg(F.max("version")).first()[0]
-    invoices.merge_last_purchase(spark, table, replay, latest + 1)
-    assert _same(invoices.stored_last_purchase(spark, table), expected)
-    # a version written twice, as after a failed and replayed batch, reads the same
-    invoices.merge_last_purchase(spark, table, replay, latest + 1)
+    # merging an already applied batch again changes nothing
+    invoices.merge_last_purchase(spark, table, spark.read.parquet(parts[0]))
     assert _same(invoices.stored_last_purchase(spark, table), expected)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01"])
+def test_last_purchase_table_outlives_its_checkpoint(spark, scratch, folder):
+    from tablekit.sources import INVOICE_LINES_SCHEMA
+
+    table = f"{scratch}/table"
+    assert invoices.stored_last_purchase(spark, table).count() == 0
+    # lines made up for the test, each streamed from a folder and checkpoint of its own
+    steps = [(5, "1/2/2011 9:00"), (6, "1/3/2011 9:00"), (5, "3/4/2011 9:00"), (6, "1/1/2011 9:00")]
+    for i, (customer, when) in enumerate(steps):
+        source = f"{scratch}/src{i}"
+        spark.createDataFrame([("1", "A", "x", 1, when, 1.0, customer, "K")],
+                              INVOICE_LINES_SCHEMA).write.parquet(source)
+        out = invoices.run_last_purchase_upsert(spark, source, table, f"{scratch}/ckpt{i}")
+    assert {(r.customer_id, str(r.last_purchase_day)) for r in out.collect()} == {
+        (5, "2011-03-04"), (6, "2011-01-03")}
+    # each merge wrote only the bucket of its customer
+    assert spark.read.parquet(f"{table}/commits").count() == len(steps)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01"])
 def test_replayed_batch_output_is_read_once(spark, scratch, folder):
     updates = f"{scratch}/updates"
