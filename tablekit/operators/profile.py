@@ -1,6 +1,7 @@
 """Counts, distinct values, NULL profiles and summary statistics.
 
-Each profile is one aggregate over one scan. Aggregates are combinable, so
+Profiles are one aggregate over one scan, but for exact distinct counts of
+several columns, which scan each column by itself. Aggregates are combinable, so
 Spark computes partial results next to the data and shuffles only one small
 row per task and group; a group holding a third of the rows costs no more
 than any other.
@@ -36,9 +37,12 @@ def count_distinct(df: DataFrame, col: str, name: str | None = None) -> DataFram
 
 def distinct_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One row: the exact distinct non-NULL count of every column, under the
-    column's own name."""
-    cols = list(cols or df.columns)
-    return df.agg(*[F.count_distinct(quoted(c)).alias(c) for c in cols])
+    column's own name. Each count reads its own column only, so no row is copied for
+    every column."""
+    def distinct(c: str) -> Column:
+        return df.select(quoted(c)).distinct().agg(F.count(quoted(c))).scalar()
+
+    return df.sparkSession.range(1).select(*[distinct(c).alias(c) for c in cols or df.columns])
 
 
 def null_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

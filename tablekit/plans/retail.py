@@ -215,12 +215,8 @@ def stock_description_variants(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("stock_code", "description")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-    per_code = Window.partitionBy("stock_code")
-    return (
-        pairs.withColumn("_texts", F.count(F.lit(1)).over(per_code))
-        .where(F.col("_texts") >= 2)
-        .drop("_texts")
-    )
+    several = pairs.groupBy("stock_code").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= 2)
+    return pairs.join(several, "stock_code", "left_semi")
 
 
 STOCK_DESCRIPTION_VARIANTS_SQL = """
@@ -557,7 +553,7 @@ def approx_trailing_activity(sales: DataFrame, as_of: dt.date = AS_OF, by: str =
 
 def approx_weekly_country_monitor(spark: SparkSession, root: str) -> DataFrame:
     """The weekly country monitor with sketched distinct counts."""
-    return approx_trailing_activity(invoice_sales(_lines(spark, root)))
+    return approx_trailing_activity(prepared_sales(_lines(spark, root)))
 
 
 def customer_recency(sales: DataFrame, as_of: dt.date = AS_OF, by: str = "country") -> DataFrame:

@@ -102,26 +102,20 @@ def work_dir(spark: SparkSession) -> str:
 
     It is the cluster's ``spark.checkpoint.dir`` when that is set. Otherwise
     the session's warehouse folder gets a ``tablekit-work`` subfolder, which is
-    also registered as the checkpoint folder (where the session allows it) so
+    also registered as the checkpoint folder so
     ``DataFrame.checkpoint`` and streaming state land in the same shared place.
     On a cluster whose warehouse is a local folder this raises an error.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        try:
-            folder = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            folder = None
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         if not is_shared(spark.conf.get("spark.master", "local"), warehouse):
             raise ValueError(f"set spark.checkpoint.dir to a folder that all executors share; "
                              f"the warehouse {warehouse} is on a local disk")
         folder = f"{warehouse.rstrip('/')}/tablekit-work"
-        try:
-            spark.sparkContext.setCheckpointDir(folder)
-        except Exception:
-            pass
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
