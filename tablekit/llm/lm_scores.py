@@ -13,7 +13,7 @@ import pickle
 from collections import Counter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablekit.llm import gru
@@ -60,6 +60,22 @@ def word_counts(docs: DataFrame, *, text: str = "text", group_words: int = 1_000
     return texts.mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, k: int) -> list[Row]:
+    """The ``k`` words with the highest counts, ties to the smaller hash.
+
+    Every partition sends its own best ``k`` to the driver, so rarer words are
+    left out first: by the number of words per binary length of their count.
+    """
+    length = F.length(F.bin("n")).alias("length")
+    lengths = sorted(counts.groupBy(length).count().collect(), reverse=True)
+    least, words = 1, 0
+    for row in lengths:
+        least, words = 1 << (row["length"] - 1), words + row["count"]
+        if words >= k:
+            break
+    return counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(k).collect()
+
+
 class Numbers(dict):
     """Numbers of words by frequency; -1, and a note in ``rare``, for words
     that are not among the frequent ones."""
@@ -138,7 +154,7 @@ def score_documents(docs: DataFrame, training: Column, *, frequent_words: int =
     counts = shared_checkpoint(word_counts(learnt, text=text))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     end = _hash(END_WORD)
-    top = counts.where(F.col("word") != end).orderBy(F.desc("n"), "word").limit(frequent_words).collect()
+    top = most_frequent(counts.where(F.col("word") != end), frequent_words)
     ends = sum(r["n"] for r in counts.where(F.col("word") == end).collect())
     # numbers: the end, "other", then words by frequency
     count = np.array([ends, 0, *[r["n"] for r in top]], float)
