@@ -122,9 +122,9 @@ def fingerprint_links(distinct: DataFrame, radius: int, sample_size: int = 4096)
     ``fingerprint``) within ``radius`` bits of each other, directly or through
     other links.
 
-    First every fingerprint is linked with one near centre, the smallest
-    fingerprint sharing a part; then pairs with different centres are probed.
-    So a dense group costs about one link for each member, not all its pairs.
+    First fingerprints that share half of their bits are linked with the
+    smallest of them, if near; then pairs that these links do not connect are
+    probed. So a dense group costs a few links for each member, not all its pairs.
     ``sample_size`` fingerprints serve to estimate candidate counts.
     """
     n = distinct.count()
@@ -135,30 +135,33 @@ def fingerprint_links(distinct: DataFrame, radius: int, sample_size: int = 4096)
     near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= radius
     part = lambda masks: F.explode(F.lit([_signed(m) for m in masks])).alias("mask")
 
-    keyed = distinct.select(fp, part([m for m, _ in plan])).withColumn(
-        "key", fp.bitwiseAND(F.col("mask")))
-    centres = keyed.groupBy("mask", "key").agg(F.min(fp).alias("centre"))
-    near_centre = keyed.join(centres, ["mask", "key"]).groupBy("fingerprint").agg(
-        F.min(F.when(near("fingerprint", "centre"), F.col("centre"))).alias("centre"))
-    centred = shared_checkpoint(near_centre)
-
-    own = centred.select(fp, "centre", part([m for m, _ in plan])).withColumn(
+    halves = [a | b for a, b in combinations(_parts(sample, 4), 2)]
+    keyed = distinct.select(fp, part(halves)).withColumn("key", fp.bitwiseAND(F.col("mask")))
+    centres = keyed.groupBy("mask", "key").agg(F.min(fp).alias("centre"), F.max(fp).alias("last"))
+    links = shared_checkpoint(
+        keyed.join(centres.where("centre < last"), ["mask", "key"])
+        .where((fp != F.col("centre")) & near("fingerprint", "centre"))
+        .select(fp.alias("a"), F.col("centre").alias("b")).distinct())
+    groups = connected_components(links)
+    grouped = shared_checkpoint(distinct.join(groups, fp == F.col("node"), "left").select(
+        fp, F.coalesce("component", fp).alias("group")))
+
+    own = grouped.select(fp, "group", part([m for m, _ in plan])).withColumn(
         "key", fp.bitwiseAND(F.col("mask")))
     probes = None
     for mask, flips in plan:
-        some = centred.select(
-            fp.alias("other"), F.col("centre").alias("other_centre"),
+        some = grouped.select(
+            fp.alias("other"), F.col("group").alias("other_group"),
             F.lit(_signed(mask)).alias("mask"), F.explode(F.lit(_flips(mask, flips))).alias("flip"),
-        ).select("other", "other_centre", "mask",
+        ).select("other", "other_group", "mask",
                  F.col("other").bitwiseAND(F.col("mask")).bitwiseXOR(F.col("flip")).alias("key"))
         probes = some if probes is None else probes.union(some)
     pairs = own.alias("o").join(
         probes.alias("p"),
         (F.col("o.mask") == F.col("p.mask")) & (F.col("o.key") == F.col("p.key"))
-        & (fp < F.col("other")) & (F.col("centre") != F.col("other_centre"))
+        & (fp < F.col("other")) & (F.col("group") != F.col("other_group"))
         & near("fingerprint", "other"))
-    return centred.select(fp.alias("a"), F.col("centre").alias("b")).union(
-        pairs.select(fp.alias("a"), F.col("other").alias("b")))
+    return links.union(pairs.select(fp.alias("a"), F.col("other").alias("b")))
 
 
 def near_duplicates(docs: DataFrame, *, words: int = 4, radius: int = 4,
