@@ -1,66 +1,120 @@
 """Removal of passages that repeat across documents.
 
-Texts are cut into chunks where a gear rolling hash over the last 32
-characters says so, so an insertion only moves the cuts near it and copies of
-a passage are cut alike wherever they stand. A chunk whose digest also occurs
-in a document with a smaller id is a repeat; runs of repeats that are long
-enough are passages, and the first document keeps them.
+A passage of ``n`` words is found by its grams, runs of about half as many
+words. Of every stretch of grams the one with the smallest digest is a mark, so
+two copies of a passage share a mark wherever they stand. Around shared marks
+all grams are compared, which finds the passage up to its first and last word.
+What documents with smaller ids hold is a repeat; they keep it.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.llm.texts import map_texts
+from tablekit.llm.texts import map_texts, shared_checkpoint
+
+BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
+
+
+@lru_cache(2)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``2**bits`` powers of ``BASE`` and of its inverse."""
+    both = []
+    for base in (BASE, pow(BASE, -1, 1 << 64)):
+        powers = np.full(1 << bits, base, np.uint64)
+        powers[0] = 1
+        both.append(np.cumprod(powers, dtype=np.uint64))
+    return both[0], both[1]
 
-LEAST, MOST = 24, 600  # characters in a chunk
 
+def _mix(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(29))
 
-def chunk(text: str) -> tuple[list[int], list[int]]:
-    """The end of each chunk of ``text`` and the number of words that start in
-    it. Cuts follow white space, or any character of scripts without spaces."""
+
+def grams(text: str, width: int) -> tuple[np.ndarray, ...]:
+    """The digest, first and last character (exclusive), and first and last
+    half word of every run of ``width`` words. Words are split at ASCII white
+    space; a character of scripts without spaces stands alone as half a word."""
     code = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    if not len(code):
-        return [], []
-    # the gear table: a multiplicative hash of the character
-    gear = (code + np.uint32(1)) * np.uint32(0x9E3779B1)
-    gear ^= gear >> np.uint32(15)
-    rolled = gear * np.uint32(0x85EBCA77)
-    for shift in (1, 2, 4, 8, 16):  # the sum of the last 32 values, each shifted by its distance
-        more = rolled.copy()
-        more[shift:] += rolled[:-shift] << np.uint32(shift)
-        rolled = more
     white = (code == 32) | ((code >= 9) & (code <= 13))
-    cut = (white & (rolled >> np.uint32(29) == 0)) | ((code >= 0x2E80) & (rolled >> np.uint32(27) == 0))
-    ends, last = [], 0
-    for end in [*(np.flatnonzero(cut) + 1).tolist(), len(code)]:
-        while end - last > MOST:
-            last += MOST
-            ends.append(last)
-        if end - last >= LEAST or end == len(code) > last:
-            ends.append(end)
-            last = end
-    starts = np.concatenate([[0], np.cumsum(~white & np.concatenate([[True], white[:-1]]))])
-    return ends, np.diff(starts[[0, *ends]]).tolist()
-
-
-def _digests(texts: list[str]) -> list[list]:
-    import xxhash
-
-    digests, all_ends, all_words = [], [], []
-    for text in texts:
-        ends, words = chunk(text)
-        digests.append(np.array([xxhash.xxh3_64_intdigest(text[a:b].encode())
-                                 for a, b in zip([0, *ends], ends)], np.uint64).view(np.int64))
-        all_ends.append(ends)
-        all_words.append(words)
-    return [digests, all_ends, all_words]
+    alone = code >= 0x2E80
+    after = np.concatenate([[True], (white | alone)[:-1]])[: len(code)]
+    starts = np.flatnonzero(~white & (after | alone))
+    if len(starts) < width:
+        none = np.zeros(0, np.int64)
+        return none, none, none, none, none
+    filled = np.flatnonzero(~white) + 1
+    ends = filled[np.searchsorted(filled, np.append(starts[1:], len(code)), "right") - 1]
+    halves = np.concatenate([[0], np.cumsum(2 - alone[starts])])
+    powers, inverse = _powers(len(code).bit_length())
+    sums = np.zeros(len(code) + 1, np.uint64)
+    np.cumsum(_mix(code + np.uint64(1)) * powers[: len(code)], out=sums[1:])
+    first, last = starts[: len(starts) - width + 1], ends[width - 1:]
+    digest = _mix((sums[last] - sums[first]) * inverse[first]).view(np.int64)
+    return digest, first, last, halves[: len(first)], halves[width:]
+
+
+def marks(digest: np.ndarray, stretch: int) -> np.ndarray:
+    """Where the smallest digest of each ``stretch`` neighbours stands."""
+    if len(digest) < stretch:
+        return np.zeros(0, np.int64)
+    windows = np.lib.stride_tricks.sliding_window_view(digest, stretch)
+    return np.unique(windows.argmin(1) + np.arange(len(windows)))
+
+
+def _marked(width: int, stretch: int):
+    def run(texts: list[str]) -> list[list]:
+        digests = []
+        for text in texts:
+            digest = grams(text, width)[0]
+            digests.append(digest[marks(digest, stretch)])
+        return [digests]
+    return run
+
+
+def _near(places: np.ndarray, reach: int, size: int) -> np.ndarray:
+    """Whether each of ``size`` places is at most ``reach`` from one of ``places``."""
+    edges = np.zeros(size + 1, np.int64)
+    np.add.at(edges, np.maximum(places - reach, 0), 1)
+    np.add.at(edges, np.minimum(places + reach + 1, size), -1)
+    return np.cumsum(edges[:-1]) > 0
+
+
+def _around(width: int, stretch: int):
+    """A function that lists the grams around marks of later documents
+    (``held``), and those around marks of earlier documents with their places.
+    Grams between two such marks that overlap add nothing and are left out."""
+    def run(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            held, columns = [], [[] for _ in range(5)]
+            for text, earlier, later in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4))):
+                found = grams(text, width)
+                digest = found[0]
+                held.append(np.unique(digest[_near(
+                    np.flatnonzero(np.isin(digest, np.array(later, np.int64))), stretch - 1, len(digest))]))
+                places = np.flatnonzero(np.isin(digest, np.array(earlier, np.int64)))
+                asked = _near(places, stretch - 1, len(digest))
+                for i in np.flatnonzero(np.diff(places) <= width).tolist():
+                    asked[places[i] + 1: places[i + 1]] = False
+                for column, values in zip(columns, found):
+                    column.append(values[asked])
+            kinds = [pa.list_(pa.int64()), *[pa.list_(pa.int32())] * 4]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(held, kinds[0]),
+                 *[pa.array(c, k) for c, k in zip(columns, kinds)]],
+                names=["doc_id", "size", "held", "digest", "start", "end", "since", "until"])
+    return run
 
 
 def _runs(least_words: int):
-    """A function that joins neighbouring repeats into passages."""
+    """A function that joins overlapping and neighbouring repeats into passages."""
     def run(batches):
         import pyarrow as pa
 
@@ -69,15 +123,14 @@ def _runs(least_words: int):
             for repeats in batch.column(2).to_pylist():
                 passages: list[dict] = []
                 for r in repeats:
-                    if passages and passages[-1]["end"] == r["start"]:
-                        passages[-1]["end"] = r["end"]
-                        passages[-1]["n_words"] += r["words"]
+                    if passages and r["since"] <= passages[-1]["until"]:
+                        passages[-1] |= {"end": r["end"], "until": r["until"]}
                         passages[-1]["kept_in"].add(r["first"])
-                    elif not passages or passages[-1]["end"] < r["end"]:
-                        passages.append({"start": r["start"], "end": r["end"],
-                                         "n_words": r["words"], "kept_in": {r["first"]}})
-                out.append([p | {"kept_in": sorted(p["kept_in"])} for p in passages
-                            if p["n_words"] >= least_words])
+                    else:
+                        passages.append(r | {"kept_in": {r["first"]}})
+                out.append([{"start": p["start"], "end": p["end"], "n_words": (p["until"] - p["since"]) // 2,
+                             "kept_in": sorted(p["kept_in"])} for p in passages
+                            if p["until"] - p["since"] >= 2 * least_words])
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()),
                                        ("n_words", pa.int32()), ("kept_in", pa.list_(pa.int64()))]))
             yield pa.RecordBatch.from_arrays([ids, sizes, pa.array(out, kind)],
@@ -91,24 +144,33 @@ def repeated_passages(docs: DataFrame, *, least_words: int = 30, doc_id: str = "
     document with repeated passages: ``start`` and ``end`` (characters, end
     exclusive), ``n_words``, and ``kept_in``, the documents that keep them.
 
-    ``least_words`` counts words in whole repeated chunks; a passage loses
-    about eight at either end. Passages repeated within one document only, and
-    rows with a null id, are left alone; null and empty texts have no passages.
-    Digests have 64 bits: a chance match is one chunk, too short for a passage.
+    Every passage of ``least_words`` or more words is found, up to its first and
+    last whole word; two characters of scripts without spaces count as a word.
+    Passages repeated within one document only, and rows with a null id, are
+    left alone; null and empty texts have no passages. Digests have 64 bits: a
+    chance match is one gram, too short for a passage.
     """
+    width = least_words // 2 + 1
+    stretch = max(1, least_words - width + 1)
     known = docs.where(F.col(doc_id).isNotNull()).select(
         F.col(doc_id).alias("doc_id"), F.length(text).alias("size"), F.col(text).alias("text"))
-    chunks = map_texts(known, lambda: _digests, "digest array<bigint>, ends array<int>, words array<int>",
-                       keep=["doc_id", "size"])
-    digests = chunks.select("doc_id", F.explode("digest").alias("digest"))
-    repeated = (digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                .where("first < last").select("digest", "first"))
-    starts = F.concat(F.array(F.lit(0)), F.col("ends"))
-    placed = chunks.select("doc_id", "size", F.inline(F.arrays_zip(
-        "digest", starts.alias("start"), F.col("ends").alias("end"), "words"))).where("digest is not null")
-    repeats = placed.join(repeated, "digest").where("first < doc_id")
+    marked = shared_checkpoint(map_texts(known, lambda: _marked(width, stretch), "digest array<bigint>"))
+    placed = marked.select("doc_id", F.explode("digest").alias("digest"))
+    shared = (placed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+              .where("first < last"))
+    places = placed.join(shared, "digest").groupBy("doc_id").agg(
+        F.collect_set(F.when(F.col("first") < F.col("doc_id"), F.col("digest"))).alias("earlier"),
+        F.collect_set(F.when(F.col("last") > F.col("doc_id"), F.col("digest"))).alias("later"))
+    around = shared_checkpoint(
+        known.where("size > 0").join(places, "doc_id").select("doc_id", "size", "text", "earlier", "later")
+        .mapInArrow(_around(width, stretch), "doc_id bigint, size int, held array<bigint>, digest array<bigint>, "
+                    "start array<int>, end array<int>, since array<int>, until array<int>"))
+    repeated = around.select("doc_id", F.explode("held").alias("digest")).groupBy("digest").agg(
+        F.min("doc_id").alias("first"))
+    compared = around.select("doc_id", "size", F.inline(F.arrays_zip("digest", "start", "end", "since", "until")))
+    repeats = compared.join(repeated, "digest").where("first < doc_id")
     by_document = repeats.groupBy("doc_id", "size").agg(
-        F.array_sort(F.collect_set(F.struct("start", "end", "words", "first"))).alias("repeats"))
+        F.array_sort(F.collect_set(F.struct("start", "end", "since", "until", "first"))).alias("repeats"))
     return by_document.mapInArrow(
         _runs(least_words), "doc_id bigint, size int, passages "
         "array<struct<start:int,end:int,n_words:int,kept_in:array<bigint>>>").where("size(passages) > 0")
