@@ -3,14 +3,15 @@
 Word counts of all training documents are summed by Spark. The most frequent
 words make up the vocabulary of a gated recurrent model; rarer words count as
 one "other" word of the model, and are told apart by their own counts. The
-model is trained on a fixed share of the training documents by several trainers
-whose parameters are averaged, so its training data grow with the corpus.
+model is trained on all training documents by trainers whose number grows with
+the corpus and whose parameters are averaged.
 """
 
 from __future__ import annotations
 
 import pickle
 from collections import Counter
+from math import isqrt
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -98,6 +99,17 @@ class Numbers(dict):
         return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
 
+def _average(results) -> tuple[int, dict[str, np.ndarray]]:
+    """Words seen in all ``results``, pairs of words seen and pickled parameters,
+    and the mean of the parameters weighted by them."""
+    total, mean = 0, {}
+    for seen, parameters in results:
+        total += seen
+        for k, v in pickle.loads(parameters).items():
+            mean[k] = mean[k] + (v - mean[k]) * (seen / total) if k in mean else v.astype(float)
+    return total, {k: v.astype(np.float32) for k, v in mean.items()}
+
+
 def _train(docs: DataFrame, frequent, start: dict[str, np.ndarray], trainers: int, rounds: int,
            text: str) -> dict[str, np.ndarray]:
     """Average the parameters of ``trainers`` tasks after each round."""
@@ -106,11 +118,10 @@ def _train(docs: DataFrame, frequent, start: dict[str, np.ndarray], trainers: in
         out = []
         for t in texts:
             found = numbers.of(t)
-            out.append(np.where((found < 0) | (found >= gru.VOCABULARY), gru.OTHER, found).astype(np.int32))
+            out.append(np.where((found < 0) | (found >= gru.VOCABULARY), gru.OTHER, found).astype(np.int16))
         return [out]
 
-    sample = docs.select(F.xxhash64(text).alias("key"), text)
-    numbered = shared_checkpoint(map_texts(sample, lambda: number, "words array<int>", keep=["key"],
+    numbered = shared_checkpoint(map_texts(docs, lambda: number, "words array<smallint>", keep=[],
                                            text=text).repartition(trainers))
     for _ in range(rounds):
         held = docs.sparkSession.sparkContext.broadcast(start)
@@ -121,31 +132,39 @@ def _train(docs: DataFrame, frequent, start: dict[str, np.ndarray], trainers: in
             own = {k: v.copy() for k, v in held.value.items()}
             past, seen = {k: np.zeros_like(v) for k, v in own.items()}, 0
             for batch in batches:
-                texts = [np.array(w, np.int32) for w in batch.column(1).to_pylist()]
+                texts = [np.array(w, np.int32) for w in batch.column(0).to_pylist()]
                 gru.train(own, texts, past)
                 seen += sum(map(len, texts)) + len(texts)
             if seen:
                 yield pa.RecordBatch.from_pydict({"seen": [seen], "parameters": [pickle.dumps(own)]})
 
-        results = numbered.mapInArrow(run, "seen bigint, parameters binary").collect()
+        def combine(batches):
+            import pyarrow as pa
+
+            seen, mean = _average((n.as_py(), p.as_py()) for b in batches for n, p in zip(*b.columns))
+            if seen:
+                yield pa.RecordBatch.from_pydict({"seen": [seen], "parameters": [pickle.dumps(mean)]})
+
+        # averaged in tasks first, so that the driver receives few of them
+        schema = "seen bigint, parameters binary"
+        results = numbered.mapInArrow(run, schema).repartition(isqrt(trainers)).mapInArrow(
+            combine, schema).collect()
         if results:
-            total = sum(r["seen"] for r in results)
-            trained = [(r["seen"] / total, pickle.loads(r["parameters"])) for r in results]
-            start = {k: sum(w * p[k] for w, p in trained).astype(np.float32) for k in start}
+            start = _average(results)[1]
     return start
 
 
 def score_documents(docs: DataFrame, training: Column, *, frequent_words: int = 1 << 16,
-                    sample: int = 16, trainers: int = 6, rounds: int = 2, doc_id: str = "doc_id",
-                    text: str = "text") -> DataFrame:
+                    trainers: int = 6, trainer_words: int = 4_000_000, rounds: int = 2,
+                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every whole text, learning from those where ``training`` holds.
 
     Returns the id and, over the words of the text and its end: ``n_tokens``,
     ``n_known`` (seen in training), ``train_tokens`` (tokens in training),
     ``base_score`` (log10 probability by add-one word counts) and ``score``
     (log10 probability by the recurrent model). A null or empty text is its end
-    alone. One in ``sample`` training documents, chosen by a hash of the text,
-    trains the recurrent model in ``trainers`` tasks; counts cover all. Only the
+    alone. All training documents train the recurrent model, ``rounds`` times, in
+    ``trainers`` tasks or one for every ``trainer_words`` words if more. Only the
     ``frequent_words`` most frequent words are broadcast; the others meet their
     counts in a join. Words are compared by 64-bit hashes.
     """
@@ -165,8 +184,8 @@ def score_documents(docs: DataFrame, training: Column, *, frequent_words: int =
     model_counts[: len(in_model)] = in_model
     model_counts[gru.OTHER] = rest
     frequent = context.broadcast({r["word"]: i for i, r in enumerate(top, 2)})
-    chosen = learnt.where(F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(sample)) == 0)
-    parameters = _train(chosen, frequent, gru.initial(model_counts), trainers, rounds, text)
+    trainers = max(trainers, -(-total // trainer_words))
+    parameters = _train(learnt, frequent, gru.initial(model_counts), trainers, rounds, text)
     base = np.log10((count + 1) / (total + distinct + 1))
     # how an "other" word is told from the rest of them
     other = np.log10((count + 1) / (rest + rest_words + 1))
