@@ -12,6 +12,7 @@ import base64
 import os
 import re
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +26,12 @@ ASSIGN = re.compile(
     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-# digests (MD5, SHA-1, SHA-2 in hex), UUIDs, and numbers with separators
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# digests (MD5, SHA-1, SHA-2 in hex), UUIDs, times, and numbers with separators
 KNOWN = re.compile(
     r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
-    r"|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})|[0-9+/_=-]+")
+    r"|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})"
+    r"|[0-9]{4}-?[0-9]{2}-?[0-9]{2}T[0-9-]+Z?|[0-9+/_=-]+")
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
@@ -45,6 +47,15 @@ def scanner(ranks: bytes, max_chars_per_token: float) -> Callable[[str], list[tu
         "ranks", pat_str=SPLIT_PATTERN, special_tokens={},
         mergeable_ranks={base64.b64decode(t): int(i) for t, i in map(bytes.split, ranks.splitlines())})
 
+    @lru_cache(100_000)
+    def is_random(word: str) -> bool:
+        if KNOWN.fullmatch(word):
+            return False
+        # short words vary more in their ratio, and those of one case most
+        plain = word.isalpha() and (word[1:].islower() or word.isupper())
+        share = 1 if len(word) >= 20 else 0.75 if plain else 0.8
+        return len(word) <= share * max_chars_per_token * len(encoding.encode_ordinary(word))
+
     def scan(text: str) -> list[tuple[int, int, str]]:
         spans = []
         if ":" in text or "=" in text:
@@ -55,13 +66,9 @@ def scanner(ranks: bytes, max_chars_per_token: float) -> Callable[[str], list[tu
         spans += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
         covered = sorted(spans)
         for m in CANDIDATE.finditer(text):
-            word = m[0]
-            # plain words, however long, are not worth a token count
-            if word.isalpha() and (word[1:].islower() or word.isupper()) or KNOWN.fullmatch(word):
-                continue
             if any(start < m.end() and m.start() < end for start, end, _ in covered):
                 continue
-            if len(word) <= max_chars_per_token * len(encoding.encode_ordinary(word)):
+            if is_random(m[0]):
                 spans.append((m.start(), m.end(), "random"))
         return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
@@ -79,7 +86,9 @@ def find_secrets(docs: DataFrame, ranks_file: str | None = None, *,
     digits) and ``random`` (strings of at most ``max_chars_per_token``
     characters per token of the vocabulary in ``ranks_file``, by default
     ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``, that no other span
-    touches). A null or empty text has no spans.
+    touches). Random strings have 16 or more characters; below 20, where clean
+    words come closer, they need a fifth fewer characters per token, or a
+    quarter fewer if all letters have one case. A null or empty text has no spans.
     """
     with open(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"],
                                          "byte_bpe_50k.tiktoken"), "rb") as file:
