@@ -49,13 +49,6 @@ def shingle_simhash(texts: list[str], words: int) -> np.ndarray:
     return out
 
 
-def fingerprints(docs: DataFrame, words: int, *, doc_id: str = "doc_id",
-                 text: str = "text") -> DataFrame:
-    """The id and ``fingerprint`` (the 64 bits as a bigint) of every text."""
-    return map_texts(docs, lambda: lambda texts: [shingle_simhash(texts, words).view(np.int64)],
-                     "fingerprint bigint", keep=[doc_id], text=text)
-
-
 def _parts(sample: np.ndarray, n: int) -> list[int]:
     """Masks of ``n`` parts of about equal width, correlated bits together."""
     bits = ((sample[:, None] >> np.arange(BITS, dtype=np.uint64)) & np.uint64(1)).astype(float)
@@ -164,6 +157,22 @@ def fingerprint_links(distinct: DataFrame, radius: int, sample_size: int = 4096)
     return links.union(pairs.select(fp.alias("a"), F.col("other").alias("b")))
 
 
+def _classes(docs: DataFrame, words: int, radius: int, doc_id: str, text: str) -> DataFrame:
+    """The id, a hash of the text (``text_key``), ``fingerprint``, near-duplicate
+    class (``component``) and its smallest id (``component_id``) of every row."""
+    keyed = docs.select(doc_id, text, F.xxhash64(text).alias("text_key"))
+    marked = shared_checkpoint(map_texts(
+        keyed, lambda: lambda texts: [shingle_simhash(texts, words).view(np.int64)],
+        "fingerprint bigint", keep=[doc_id, "text_key"], text=text))
+    first = shared_checkpoint(marked.groupBy("fingerprint").agg(F.min(doc_id).alias("first")))
+    classes = connected_components(fingerprint_links(first.select("fingerprint"), radius))
+    linked = first.join(classes, first["fingerprint"] == classes["node"], "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    linked = shared_checkpoint(linked)
+    smallest = linked.groupBy("component").agg(F.min("first").alias("component_id"))
+    return marked.join(linked.join(smallest, "component").drop("first"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, *, words: int = 4, radius: int = 4,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document with its ``fingerprint`` (16 hex digits) and
@@ -174,26 +183,19 @@ def near_duplicates(docs: DataFrame, *, words: int = 4, radius: int = 4,
     fall together before any comparison. Rows with a null id are kept; their
     component is the smallest id among those they reach, null if there is none.
     """
-    marked = shared_checkpoint(fingerprints(docs, words, doc_id=doc_id, text=text))
-    first = shared_checkpoint(marked.groupBy("fingerprint").agg(F.min(doc_id).alias("first")))
-    classes = connected_components(fingerprint_links(first.select("fingerprint"), radius))
-    linked = first.join(classes, first["fingerprint"] == classes["node"], "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
-    linked = shared_checkpoint(linked)
-    smallest = linked.groupBy("component").agg(F.min("first").alias("component_id"))
-    of_print = linked.join(smallest, "component").select("fingerprint", "component_id")
-    return marked.join(of_print, "fingerprint").select(
+    return _classes(docs, words, radius, doc_id, text).select(
         doc_id, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, *, words: int = 4, radius: int = 4,
                          doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each near-duplicate class, that of its smallest
-    id. Rows without an id cannot be told apart and stay."""
+    id. Different texts under one id are told apart; rows without an id stay."""
     known = docs.where(F.col(doc_id).isNotNull())
-    classes = near_duplicates(known, words=words, radius=radius, doc_id=doc_id, text=text)
-    copies = classes.where(F.col(doc_id) != F.col("component_id")).select(doc_id).distinct()
-    kept = known.join(copies, doc_id, "left_anti").dropDuplicates([doc_id])
+    first = _classes(known, words, radius, doc_id, text).groupBy("component").agg(
+        F.min(F.struct(doc_id, "text_key")).alias("first")).select("first.*")
+    keys = [doc_id, "text_key"]
+    kept = known.withColumn("text_key", F.xxhash64(text)).join(first, keys, "left_semi").dropDuplicates(keys)
     return kept.select(*docs.columns).union(docs.where(F.col(doc_id).isNull()))
 
 
