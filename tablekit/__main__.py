@@ -12,12 +12,13 @@ folder that must not exist yet.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablekit.plans import heroes, ingest, retail
+from tablekit.plans import customers, heroes, ingest, products, retail
 from tablekit.sources.files import write_csv, write_table
 from tablekit.streaming import invoices
 
@@ -25,40 +26,16 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    """Every job that takes a session and a folder of tables."""
-    hero_jobs = [
-        "heroes_per_race", "heroes_of_race", "heroes_missing_weight", "hero_valid_weights",
-        "hero_race_cleaned", "hero_weight_imputed", "hero_weight_median", "hero_weight_quartiles",
-        "approx_hero_weight_quantiles", "hero_weight_histogram", "per_batch_weight_histogram",
-        "hero_weight_in_kg", "hero_heavy_flag", "hero_measure_fences", "hero_weight_outliers",
-        "hero_measure_outliers", "hero_weight_cut_index", "hero_weight_percentile_score",
-        "hero_weight_band_assign", "hero_weight_python_functions",
-        "hero_weight_band_counts", "hero_weight_band_counts_imputed",
-        "hero_weight_scaled", "hero_weight_features", "hero_powers_join", "unmatched_hero_names",
-        "duplicate_hero_names", "powers_per_hero", "power_prevalence", "distinct_races",
-        "race_distinct_count", "hero_distinct_profile", "hero_null_profile", "hero_weight_summary",
-        "hero_valid_weight_summary", "weight_stats_by_race", "weight_stats_by_gender",
-    ]
-    retail_jobs = [
-        "invalid_invoice_lines", "cleaning_audit_of_lines", "invoice_null_profile",
-        "invoice_distinct_profile", "repeated_invoice_lines", "distinct_invoice_lines",
-        "stock_description_variants", "cancellation_rate_by_country", "country_return_rate",
-        "invoice_totals", "basket_size_by_country_2010", "country_period_metrics",
-        "country_sales_growth", "country_basket_growth", "weekly_country_monitor",
-        "approx_weekly_country_monitor", "customer_last_purchase", "country_average_recency",
-        "daily_country_sales", "basket_size_trend_monthly", "customer_value_summary",
-        "customers_in_several_countries", "top_customers_by_sales", "top_products_by_sales",
-        "line_amount_outliers", "line_amount_deciles", "approx_line_amount_quantiles",
-        "invoice_value_histogram",
-    ]
-    streaming_jobs = [
-        "streaming_clean_lines", "streaming_daily_country_sales",
-        "streaming_daily_sales_watermarked", "customer_last_purchase_upsert",
-    ]
-    found: dict[str, Job] = {name: getattr(heroes, name) for name in hero_jobs}
-    found.update({name: getattr(retail, name) for name in retail_jobs})
-    found["retail_ingest_clean"] = ingest.retail_ingest_clean
-    found.update({name: getattr(invoices, name) for name in streaming_jobs})
+    """Every job that needs no more than a session and a folder of tables."""
+    found: dict[str, Job] = {}
+    for module in (heroes, retail, customers, products, ingest, invoices):
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            first, *rest = [*inspect.signature(function).parameters.values(), None]
+            folder, *options = rest[:-1] or [None]
+            if (function.__module__ == module.__name__ and not name.startswith("_")
+                    and first and first.name == "spark" and folder and folder.name == "root"
+                    and all(o.default is not o.empty for o in options)):
+                found[name] = function
     return found
 
 

@@ -50,6 +50,15 @@ def parse_invoice_day(c: Column | str = "invoice_date", *, strict: bool = True)
     return parse_date(c, INVOICE_DATE_PATTERN, strict=strict)
 
 
+def parse_invoice_time(c: Column | str = "invoice_date") -> Column:
+    """Local time, to the minute, of month-first invoice time text; text that does
+    not parse raises an error."""
+    c = _col(c)
+    failure = F.raise_error(F.concat(F.lit("unparsable time text: "), c.cast("string")))
+    parsed = F.to_timestamp_ntz(c, F.lit(INVOICE_DATE_PATTERN))
+    return F.coalesce(parsed, F.when(c.isNotNull(), failure))
+
+
 def year_of(c: Column | str) -> Column:
     """Calendar year of a date."""
     return F.year(_col(c))

@@ -222,7 +222,7 @@ def histogram(
     Over the non-NULL, non-NaN values: lo and hi are the minimum and maximum,
     width w = (hi - lo) / bins (after widening lo and hi by 0.1% of |lo|, or by
     0.001 when lo is 0, if they are equal). Bin b spans (lo + b*w, lo + (b+1)*w];
-    bin 0 also holds lo. Every bin appears, empty ones with 0; no rows when
+    bin 0 also holds lo, and the last bin ends at hi itself. Every bin appears, empty ones with 0; no rows when
     there is no value. A value's bin is the number of inner edges below it,
     so it agrees with the listed edges exactly.
     """
@@ -234,9 +234,9 @@ def histogram(
     width = (hi - lo) / F.lit(float(bins))
     params = (
         vals.agg(F.min("v").alias("lo0"), F.max("v").alias("hi0"), F.count(F.lit(1)).alias("n"))
-        .select(lo.alias("lo"), width.alias("w"), "n")
+        .select(lo.alias("lo"), hi.alias("hi"), width.alias("w"), "n")
         .select(F.struct(
-            "lo", "w", "n",
+            "lo", "hi", "w", "n",
             F.array(*[F.col("lo") + F.lit(float(k)) * F.col("w") for k in range(1, bins)]).alias("edges"),
         ).alias("h"))
         .scalar()
@@ -253,7 +253,9 @@ def histogram(
         .where(F.col("_h.n") > 0)
     )
     edge = F.col("_h.lo") + F.col("bin").cast("double") * F.col("_h.w")
-    next_edge = F.col("_h.lo") + (F.col("bin").cast("double") + 1) * F.col("_h.w")
+    # rounding must not leave the maximum outside the last bin
+    next_edge = F.when(F.col("bin") == bins - 1, F.col("_h.hi")).otherwise(
+        F.col("_h.lo") + (F.col("bin").cast("double") + 1) * F.col("_h.w"))
     return (
         all_bins.join(counted, "bin", "left")
         .select(

@@ -11,9 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablekit.operators.ordered import running_max
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -141,25 +143,28 @@ def range_join(
     value_at, cell_at, grid_at = "_band_value", "_band_cell", "_band_grid"
     inf = F.lit(float("inf"))
 
-    def finite(name: str) -> Column:
-        c = F.col(name).cast("double")
-        return F.when(~F.isnan(c) & (F.abs(c) < inf), c)
-
-    def inside(c: Column, first: Column, last: Column) -> Column:
-        return F.least(F.greatest(c.cast("double"), first), last)
-
     # bands without room for a value match nothing
     bands = bands.where(F.col(lo) < F.col(hi))
-    edges = bands.agg(
-        F.coalesce(F.least(F.min(finite(lo)), F.min(finite(hi))), F.lit(0.0)).alias("first"),
-        F.coalesce(F.greatest(F.max(finite(lo)), F.max(finite(hi))), F.lit(0.0)).alias("last"),
+    at_lo, at_hi = F.col(lo).cast("double"), F.col(hi).cast("double")
+    from_lo, to_hi = F.when(F.abs(at_lo) < inf, at_lo), F.when(F.abs(at_hi) < inf, at_hi)
+    open_lo, open_hi = from_lo.isNull(), to_hi.isNull()
+    ends = bands.agg(
+        F.least(F.min(from_lo), F.min(to_hi)).alias("first"),
+        F.greatest(F.max(from_lo), F.max(to_hi)).alias("last"), F.count(F.lit(1)).alias("n"),
+        # widths of open bands count up to where the other bands end
+        *[F.coalesce(F.sum(width), F.lit(0.0)).alias(name) for name, width in {
+            "closed": to_hi - from_lo, "hi_alone": F.when(open_lo, to_hi),
+            "lo_alone": F.when(open_hi, from_lo)}.items()],
+        F.count_if(open_lo).alias("open_lo"), F.count_if(open_hi).alias("open_hi"),
     )
-    span = edges.select(F.struct("first", "last").alias("s")).scalar()
-    first, last = F.col("s.first"), F.col("s.last")
-    width = F.avg(inside(F.col(hi), first, last) - inside(F.col(lo), first, last))
-    grid = bands.select(lo, hi).withColumn("s", span).agg(width.alias("w")).select(F.struct(
-        span["first"].alias("first"), span["last"].alias("last"),
-        F.when(F.col("w") > 0, F.col("w")).otherwise(F.lit(1.0)).alias("width")).alias("g")).scalar()
+    total = (F.col("closed") + F.col("hi_alone") - F.col("lo_alone")
+             + F.col("open_hi") * F.col("last") - F.col("open_lo") * F.col("first"))
+    grid = ends.select(F.struct(
+        F.coalesce("first", F.lit(0.0)).alias("first"), F.coalesce("last", F.lit(0.0)).alias("last"),
+        F.when(total > 0, total / F.col("n")).otherwise(F.lit(1.0)).alias("width")).alias("g")).scalar()
+
+    def inside(c: Column, first: Column, last: Column) -> Column:
+        return F.least(F.greatest(c.cast("double"), first), last)
 
     def cell(c: Column) -> Column:
         g = F.col(grid_at)
@@ -181,16 +186,13 @@ def with_band_label(df: DataFrame, bands: DataFrame, value: Column, out: str) ->
     overlap.
 
     A band only counts from where all earlier bands have ended, which leaves
-    pieces that do not overlap. The pieces are cut in one ordered pass over the
-    band table; rows never take part in that pass.
+    pieces that do not overlap.
     """
-    start, end = "_piece_lo", "_piece_hi"
-    earlier = Window.orderBy("lo", "hi", "label").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = (
-        bands.where(F.col("lo") < F.col("hi"))
-        .select(F.greatest("lo", F.max("hi").over(earlier)).alias(start),
-                F.col("hi").alias(end), F.col("label").alias(out))
-    )
+    start, end, ended = "_piece_lo", "_piece_hi", "_ended"
+    ordered = running_max(bands.where(F.col("lo") < F.col("hi")), "hi", ["lo", "hi", "label"], ended,
+                          before=True)
+    pieces = ordered.select(F.greatest("lo", ended).alias(start), F.col("hi").alias(end),
+                            F.col("label").alias(out))
     return range_join(df, value, pieces, start, end).drop(start, end)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.scalar import count_below, parse_thresholds
-from tablekit.operators import distribution, features, profile, relational, udfs
+from tablekit.operators import distribution, features, profile, relational, similarity, udfs
 from tablekit.sources.files import fresh_folder, read_csv, write_table
 from tablekit.sources.tables import (
     HERO_COLUMNS,
@@ -177,11 +177,12 @@ s AS (SELECT min(v) AS lo0, max(v) AS hi0, count(*) AS n FROM v),
 p AS (SELECT *, CASE WHEN lo0 = 0 THEN 0.001 ELSE abs(lo0) * 0.001 END AS pad FROM s),
 e AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - pad ELSE lo0 END AS lo,
              CASE WHEN lo0 = hi0 THEN hi0 + pad ELSE hi0 END AS hi, n FROM p),
-g AS (SELECT lo, (hi - lo) / {float(bins)} AS w, n FROM e),
+g AS (SELECT lo, hi, (hi - lo) / {float(bins)} AS w, n FROM e),
 b AS (SELECT {inner} AS bin FROM v, g),
 c AS (SELECT bin, count(*) AS cnt FROM b GROUP BY bin)
 SELECT CAST(r.range AS INTEGER) AS bin, g.lo + CAST(r.range AS DOUBLE) * g.w AS lower,
-       g.lo + (CAST(r.range AS DOUBLE) + 1) * g.w AS upper,
+       CASE WHEN r.range = {bins - 1} THEN g.hi
+            ELSE g.lo + (CAST(r.range AS DOUBLE) + 1) * g.w END AS upper,
        CAST(coalesce(c.cnt, 0) AS BIGINT) AS {count_name}
 FROM range({bins}) r CROSS JOIN g LEFT JOIN c ON c.bin = r.range
 WHERE g.n > 0
@@ -323,12 +324,12 @@ def threshold_text_index(df: DataFrame, value: str = "weight", cuts_text: str =
     return df.withColumn(out, count_below(F.col(value), parse_thresholds(F.col(cuts_text))))
 
 
-def hero_weight_python_functions(spark: SparkSession, root: str, cuts=WEIGHT_CUTS) -> DataFrame:
+def hero_weight_user_functions(spark: SparkSession, root: str, cuts=WEIGHT_CUTS) -> DataFrame:
     """Kilograms and cut index of each weight, computed by plain Python
     functions: the pattern for logic that Spark's expressions cannot state."""
     factor = POUNDS_TO_KG
     heroes = _heroes(spark, root).select("hero_id", "weight")
-    in_kg = udfs.apply_scalar(heroes, lambda pounds: pounds * factor, "weight", "weight_kg", "double")
+    in_kg = udfs.apply_scalar(heroes, lambda pounds: pounds * factor, "weight", "weight_kg", "float")
     placed = udfs.apply_multi(
         in_kg.withColumn("cuts", F.array(*[F.lit(float(c)) for c in sorted(cuts)])),
         lambda weight, limits: None if weight != weight else bisect_left(limits, weight),
@@ -336,8 +337,8 @@ def hero_weight_python_functions(spark: SparkSession, root: str, cuts=WEIGHT_CUT
     return placed.drop("cuts")
 
 
-HERO_WEIGHT_PYTHON_FUNCTIONS_SQL = (
-    "SELECT hero_id, weight, weight * 0.4536::DOUBLE AS weight_kg, cut_index FROM ("
+HERO_WEIGHT_USER_FUNCTIONS_SQL = (
+    "SELECT hero_id, weight, CAST(weight * 0.4536::DOUBLE AS FLOAT) AS weight_kg, cut_index FROM ("
     + HERO_WEIGHT_CUT_INDEX_SQL + ")"
 )
 
@@ -518,6 +519,32 @@ SELECT name, 'powers' AS side, c AS rows FROM p WHERE NOT EXISTS (SELECT 1 FROM
 """
 
 
+def hero_name_repairs(spark: SparkSession, root: str, distance: int = 2) -> DataFrame:
+    """For each power row name without a hero, the most similar hero names without powers.
+
+    Names are compared without case and outer spaces; ``distance`` is the largest
+    number of characters to insert, delete or replace."""
+    heroes = _heroes(spark, root).select("name")
+    powers = _powers(spark, root).select("hero_names")
+    same = F.col("name") == F.col("hero_names")
+    return similarity.nearest_texts(
+        powers.join(heroes, same, "left_anti").withColumnRenamed("hero_names", "power_name"),
+        heroes.join(powers, same, "left_anti").withColumnRenamed("name", "hero_name"),
+        "power_name", "hero_name", distance)
+
+
+HERO_NAME_REPAIRS_SQL = """
+WITH p AS (SELECT DISTINCT hero_names AS power_name, lower(trim(hero_names, ' ')) AS p FROM hero_powers
+           WHERE hero_names NOT IN (SELECT name FROM heroes)),
+h AS (SELECT DISTINCT name AS hero_name, lower(trim(name, ' ')) AS h FROM heroes
+      WHERE name NOT IN (SELECT hero_names FROM hero_powers)),
+d AS (SELECT power_name, hero_name, levenshtein(p, h) AS distance FROM p, h WHERE levenshtein(p, h) <= 2),
+n AS (SELECT power_name, min(distance) AS distance FROM d GROUP BY power_name)
+SELECT power_name, hero_name, CAST(distance AS INTEGER) AS distance
+FROM p LEFT JOIN (d JOIN n USING (power_name, distance)) USING (power_name)
+"""
+
+
 def duplicate_hero_names(spark: SparkSession, root: str) -> DataFrame:
     """Names carried by at least two hero sheets, with their number of sheets."""
     counts = profile.group_count(_heroes(spark, root), ["name"], "heroes")

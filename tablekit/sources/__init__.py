@@ -5,6 +5,7 @@ from tablekit.sources.files import (
     fresh_folder,
     literal_table,
     read_csv,
+    stored,
     work_dir,
     write_csv,
     write_table,
@@ -24,6 +25,6 @@ from tablekit.sources.tables import (
 __all__ = [
     "CSV_OPTIONS", "HERO_COLUMNS", "HERO_POWERS_SCHEMA", "HEROES_SCHEMA",
     "INVOICE_COLUMNS", "INVOICE_LINES_SCHEMA", "POWER_NAMES", "WEIGHT_BANDS_SCHEMA",
-    "fresh_folder", "literal_table", "load_table", "read_csv", "table_path",
-    "work_dir", "write_csv", "write_table",
+    "fresh_folder", "literal_table", "load_table", "read_csv", "stored",
+    "table_path", "work_dir", "write_csv", "write_table",
 ]

@@ -122,3 +122,9 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused subfolder of the work folder for one run of a job."""
     return f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the work folder and read back: what follows starts from
+    the files, whatever becomes of the executors that made them."""
+    return df.sparkSession.read.parquet(write_table(df, fresh_folder(df.sparkSession, purpose)))

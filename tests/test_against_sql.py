@@ -2,7 +2,7 @@
 
 import pytest
 
-from tablekit.plans import heroes, ingest, retail
+from tablekit.plans import customers, heroes, ingest, products, retail
 from tablekit.streaming import invoices
 from tests.sqlcompare import assert_same, duck
 
@@ -25,8 +25,8 @@ JOBS = {
     "hero_weight_percentile_score": (heroes.hero_weight_percentile_score,
                                      heroes.HERO_WEIGHT_PERCENTILE_SCORE_SQL),
     "hero_weight_band_assign": (heroes.hero_weight_band_assign, heroes.HERO_WEIGHT_BAND_ASSIGN_SQL),
-    "hero_weight_python_functions": (heroes.hero_weight_python_functions,
-                                     heroes.HERO_WEIGHT_PYTHON_FUNCTIONS_SQL),
+    "hero_weight_user_functions": (heroes.hero_weight_user_functions,
+                                     heroes.HERO_WEIGHT_USER_FUNCTIONS_SQL),
     "hero_weight_band_counts": (heroes.hero_weight_band_counts, heroes.HERO_WEIGHT_BAND_COUNTS_SQL),
     "hero_weight_band_counts_imputed": (heroes.hero_weight_band_counts_imputed,
                                         heroes.HERO_WEIGHT_BAND_COUNTS_IMPUTED_SQL),
@@ -45,6 +45,7 @@ JOBS = {
     "weight_stats_by_gender": (heroes.weight_stats_by_gender, heroes.WEIGHT_STATS_BY_GENDER_SQL),
     "duplicate_hero_names": (heroes.duplicate_hero_names, heroes.DUPLICATE_HERO_NAMES_SQL),
     "powers_per_hero": (heroes.powers_per_hero, heroes.POWERS_PER_HERO_SQL),
+    "hero_name_repairs": (heroes.hero_name_repairs, heroes.HERO_NAME_REPAIRS_SQL),
     "power_prevalence": (heroes.power_prevalence, heroes.POWER_PREVALENCE_SQL),
     "retail_ingest_clean": (ingest.retail_ingest_clean, ingest.RETAIL_INGEST_CLEAN_SQL),
     "invalid_invoice_lines": (retail.invalid_invoice_lines, retail.INVALID_INVOICE_LINES_SQL),
@@ -81,6 +82,14 @@ JOBS = {
     "line_amount_deciles": (retail.line_amount_deciles, retail.LINE_AMOUNT_DECILES_SQL),
     "invoice_value_histogram": (retail.invoice_value_histogram,
                                 retail.INVOICE_VALUE_HISTOGRAM_SQL),
+    "products_bought_together": (products.products_bought_together,
+                                 products.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "returns_matched_to_purchases": (products.returns_matched_to_purchases,
+                                     products.RETURNS_MATCHED_TO_PURCHASES_SQL),
+    "customer_cohort_retention": (customers.customer_cohort_retention,
+                                  customers.CUSTOMER_COHORT_RETENTION_SQL),
+    "customer_rfm_scores": (customers.customer_rfm_scores, customers.CUSTOMER_RFM_SCORES_SQL),
+    "country_growth_drivers": (customers.country_growth_drivers, customers.COUNTRY_GROWTH_DRIVERS_SQL),
     "streaming_clean_lines": (invoices.streaming_clean_lines, invoices.STREAMING_CLEAN_LINES_SQL),
     "streaming_daily_country_sales": (invoices.streaming_daily_country_sales,
                                       invoices.STREAMING_DAILY_COUNTRY_SALES_SQL),
