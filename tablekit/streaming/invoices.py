@@ -117,8 +117,54 @@ def latest_rows(updates: DataFrame, keys: list[str]) -> DataFrame:
     return newest.select(*keys, "newest.*")
 
 
+RUNNING_KEYS = ["country", "invoice_day", "invoice", "customer_id"]
+# After so many batches the current totals are written anew.
+COMPACT_EVERY = 20
+
+
+def _compacted_through(spark: SparkSession, target: str) -> int:
+    """The last batch whose rows are part of written totals, -1 if none is."""
+    try:
+        log = spark.read.schema("through long").parquet(f"{target}/log")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return -1
+    return log.agg(F.coalesce(F.max("through"), F.lit(-1))).first()[0]
+
+
+def running_totals(spark: SparkSession, target: str) -> DataFrame:
+    """The current totals of every key: the newest written totals and the batches
+    since. Clean lines only add to a total, so a key's largest totals are its
+    newest, also where a repeated batch left copies."""
+    through = _compacted_through(spark, target)
+    columns = [*RUNNING_KEYS, "amount", "lines"]
+    rows = spark.read.parquet(f"{target}/updates").where(F.col("batch_id") > through).select(*columns)
+    if through >= 0:
+        rows = rows.unionByName(spark.read.parquet(f"{target}/totals/through={through}").select(*columns))
+    return rows.groupBy(*RUNNING_KEYS).agg(F.max("amount").alias("amount"), F.max("lines").alias("lines"))
+
+
+def keep_running_totals(target: str, compact_every: int) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink that appends changed totals under their batch id and
+    after every ``compact_every`` batches writes all current ones, so that reading
+    them does not slow down with the number of batches. Readers use written totals
+    once the log names them; a batch that is repeated after that leaves them."""
+    append = append_batches_to(f"{target}/updates")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        append(batch, batch_id)
+        if (batch_id + 1) % compact_every == 0 and _compacted_through(spark, target) < batch_id:
+            running_totals(spark, target).write.mode("append").parquet(f"{target}/totals/through={batch_id}")
+            spark.createDataFrame([(batch_id,)], "through long").write.mode("append").parquet(f"{target}/log")
+
+    return write
+
+
 def run_daily_sales(spark: SparkSession, source: str, target: str, checkpoint: str, *,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None,
+                    compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Keep running per-(country, day) sales from streamed lines, late lines
     included, and return the table once the source is drained.
 
@@ -129,14 +175,14 @@ def run_daily_sales(spark: SparkSession, source: str, target: str, checkpoint: s
     invoices and customers.
     """
     lines = clean_lines(read_lines_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
-    running = lines.groupBy("country", "invoice_day", "invoice", "customer_id").agg(
+    running = lines.groupBy(*RUNNING_KEYS).agg(
         F.sum(money_units(F.col("amount"))).alias("amount"),
         F.count(F.lit(1)).alias("lines"),
     )
     query = (
         running.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(append_batches_to(target))
+        .foreachBatch(keep_running_totals(target, compact_every))
         .trigger(availableNow=True)
         .start()
     )
@@ -145,10 +191,8 @@ def run_daily_sales(spark: SparkSession, source: str, target: str, checkpoint: s
 
 
 def daily_sales_table(spark: SparkSession, target: str) -> DataFrame:
-    """Roll the stored per-invoice running totals up to (country, day). Clean
-    lines only add to a total, so a key's largest totals are its newest."""
-    current = spark.read.parquet(target).groupBy("country", "invoice_day", "invoice", "customer_id").agg(
-        F.max("amount").alias("amount"), F.max("lines").alias("lines"))
+    """Roll the stored running totals per invoice up to (country, day)."""
+    current = running_totals(spark, target)
     return current.groupBy("country", F.col("invoice_day").alias("day")).agg(
         money(F.sum("amount")).alias("sales"),
         F.sum("lines").alias("lines"),

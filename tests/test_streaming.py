@@ -67,6 +67,23 @@ def test_daily_sales_count_late_lines_across_restarts(spark, data_dir, folder, p
     assert _same(out, expected)
 
 
+def test_written_totals_replace_the_batches_before_them(spark, data_dir, folder, parts, scratch):
+    source, target = f"{scratch}/src", f"{scratch}/sales"
+    _feed(parts, source)
+    out = invoices.run_daily_sales(spark, source, target, f"{scratch}/ckpt", max_files_per_trigger=1,
+                                   compact_every=2)
+    expected = retail.daily_sales(retail.prepared_sales(
+        spark.read.parquet(f"{data_dir}/{folder}/invoice_lines.parquet")))
+    assert _same(out, expected)
+    batches = sorted(r.batch_id for r in spark.read.parquet(f"{target}/updates").select("batch_id").distinct().collect())
+    through = max(b for b in batches if b % 2)
+    assert spark.read.parquet(f"{target}/log").agg({"through": "max"}).first()[0] == through
+    # the last batch before the written totals is repeated, as after a failure
+    again = spark.read.parquet(f"{target}/updates/batch_id={through}")
+    invoices.keep_running_totals(target, 2)(again, through)
+    assert _same(invoices.daily_sales_table(spark, target), expected)
+
+
 def test_watermark_with_long_lateness_keeps_everything(spark, data_dir, folder, parts, scratch):
     source = f"{scratch}/src"
     _feed(parts, source)
