@@ -61,13 +61,14 @@ def fit_classifier(toxic: np.ndarray, mixed: np.ndarray, prior: float, *, steps:
         return float(np.logaddexp(0, -margin).mean())
 
     def pull(rows: np.ndarray, share: np.ndarray) -> np.ndarray:
-        return np.append(share @ rows, share.sum()) / max(1, len(rows))
+        return np.append(share.astype(rows.dtype) @ rows, share.sum()) / max(1, len(rows))
 
     at = np.zeros(toxic.shape[1] + 1)
     at[-1] = math.log(prior / (1 - prior))
     mean, spread = np.zeros_like(at), np.zeros_like(at)
     for step in range(1, steps + 1):
-        in_toxic, in_mixed = toxic @ at[:-1] + at[-1], mixed @ at[:-1] + at[-1]
+        weights = at[:-1].astype(toxic.dtype)  # numpy would widen the whole table otherwise
+        in_toxic, in_mixed = toxic @ weights + at[-1], mixed @ weights + at[-1]
         clean_risk = log_loss(-in_mixed) - prior * log_loss(-in_toxic)
         chance_toxic, chance_mixed = 1 / (1 + np.exp(-in_toxic)), 1 / (1 + np.exp(-in_mixed))
         clean = pull(mixed, chance_mixed) - prior * pull(toxic, chance_toxic)
@@ -98,7 +99,9 @@ def train(docs: DataFrame, labels: DataFrame, *, prior: float | None = None, max
         ids = rows.where(F.col(doc_id).isNotNull()).select(doc_id).distinct()
         return ids.orderBy(F.xxhash64(doc_id), doc_id).limit(size).withColumn("__toxic", F.lit(toxic))
 
-    both = picked(known.where(F.col(label) == 1), max_toxic, True).union(picked(docs, max_mixed, False))
+    # at most ``max_toxic`` + ``max_mixed`` ids, so that texts stay where they are
+    both = F.broadcast(
+        picked(known.where(F.col(label) == 1), max_toxic, True).union(picked(docs, max_mixed, False)))
     texts = docs.select(doc_id, text).where(F.col(text).isNotNull()).join(both, doc_id)
     sample = stored(map_texts(texts, lambda: _term_lists,
                               "terms array<string>, shares array<double>", keep=["__toxic"], text=text),
