@@ -9,7 +9,6 @@ so a few wrong bits are corrected. A close runner-up makes a text ambiguous.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from tablekit.llm.texts import map_texts, remainder
 
 GRAMS = 1 << 15
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -58,7 +56,7 @@ class LanguageModel:
     def score(self, text: str) -> tuple[str, float, float]:
         """The language, its share of the decoding and its lead over the
         runner-up (0 to 1)."""
-        ids = gram_ids(text) if self.languages and LETTER.search(text) else ()
+        ids = gram_ids(text) if self.languages and any(map(str.isalpha, text)) else ()
         if not len(ids):
             return UNKNOWN, 0.0, 0.0
         total = np.zeros(self.codes.shape[1])

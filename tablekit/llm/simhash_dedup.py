@@ -193,9 +193,9 @@ def drop_near_duplicates(docs: DataFrame, *, words: int = 4, radius: int = 4,
     id. Different texts under one id are told apart; rows without an id stay."""
     known = docs.where(F.col(doc_id).isNotNull())
     first = _classes(known, words, radius, doc_id, text).groupBy("component").agg(
-        F.min(F.struct(doc_id, "text_key")).alias("first")).select("first.*")
-    keys = [doc_id, "text_key"]
-    kept = known.withColumn("text_key", F.xxhash64(text)).join(first, keys, "left_semi").dropDuplicates(keys)
+        F.min(F.struct(doc_id, F.col("text_key").alias("__text_key"))).alias("first")).select("first.*")
+    keys = [doc_id, "__text_key"]
+    kept = known.withColumn("__text_key", F.xxhash64(text)).join(first, keys, "left_semi").dropDuplicates(keys)
     return kept.select(*docs.columns).union(docs.where(F.col(doc_id).isNull()))
 
 

@@ -9,8 +9,6 @@ What documents with smaller ids hold is a repeat; they keep it.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,15 +18,23 @@ from tablekit.llm.texts import map_texts, shared_checkpoint
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 
 
-@lru_cache(2)
+# powers of ``BASE`` and of its inverse, by binary length of the longest text so far
+POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``2**bits`` powers of ``BASE`` and of its inverse."""
+    """The first ``2**bits`` powers of ``BASE`` and of its inverse, or more."""
+    for known in POWERS:
+        if known >= bits:
+            return POWERS[known]
     both = []
     for base in (BASE, pow(BASE, -1, 1 << 64)):
         powers = np.full(1 << bits, base, np.uint64)
         powers[0] = 1
         both.append(np.cumprod(powers, dtype=np.uint64))
-    return both[0], both[1]
+    POWERS.clear()
+    POWERS[bits] = both[0], both[1]
+    return POWERS[bits]
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -93,7 +99,7 @@ def _around(width: int, stretch: int):
         import pyarrow as pa
 
         for batch in batches:
-            held, columns = [], [[] for _ in range(5)]
+            held, columns = [], [[] for _ in range(3)]
             for text, earlier, later in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4))):
                 found = grams(text, width)
                 digest = found[0]
@@ -103,13 +109,14 @@ def _around(width: int, stretch: int):
                 asked = _near(places, stretch - 1, len(digest))
                 for i in np.flatnonzero(np.diff(places) <= width).tolist():
                     asked[places[i] + 1: places[i + 1]] = False
-                for column, values in zip(columns, found):
+                _, start, end, since, until = found
+                # two numbers in one, as many grams are compared
+                for column, values in zip(columns, (digest, start << 32 | end, since << 32 | until)):
                     column.append(values[asked])
-            kinds = [pa.list_(pa.int64()), *[pa.list_(pa.int32())] * 4]
+            kind = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(held, kinds[0]),
-                 *[pa.array(c, k) for c, k in zip(columns, kinds)]],
-                names=["doc_id", "size", "held", "digest", "start", "end", "since", "until"])
+                [batch.column(0), batch.column(1), *[pa.array(c, kind) for c in (held, *columns)]],
+                names=["doc_id", "text_key", "held", "digest", "place", "words"])
     return run
 
 
@@ -119,7 +126,7 @@ def _runs(least_words: int):
         import pyarrow as pa
 
         for batch in batches:
-            ids, sizes, out = batch.column(0), batch.column(1), []
+            ids, keys, out = batch.column(0), batch.column(1), []
             for repeats in batch.column(2).to_pylist():
                 passages: list[dict] = []
                 for r in repeats:
@@ -133,15 +140,15 @@ def _runs(least_words: int):
                             if p["until"] - p["since"] >= 2 * least_words])
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()),
                                        ("n_words", pa.int32()), ("kept_in", pa.list_(pa.int64()))]))
-            yield pa.RecordBatch.from_arrays([ids, sizes, pa.array(out, kind)],
-                                             names=["doc_id", "size", "passages"])
+            yield pa.RecordBatch.from_arrays([ids, keys, pa.array(out, kind)],
+                                             names=["doc_id", "text_key", "passages"])
     return run
 
 
 def repeated_passages(docs: DataFrame, *, least_words: int = 30, doc_id: str = "doc_id",
                       text: str = "text") -> DataFrame:
-    """``doc_id, size`` (characters of the text) and ``passages`` of every
-    document with repeated passages: ``start`` and ``end`` (characters, end
+    """``doc_id, text_key`` (the text's XXH64) and ``passages`` of every document
+    with repeated passages: ``start`` and ``end`` (characters, end
     exclusive), ``n_words``, and ``kept_in``, the documents that keep them.
 
     Every passage of ``least_words`` or more words is found, up to its first and
@@ -153,7 +160,7 @@ def repeated_passages(docs: DataFrame, *, least_words: int = 30, doc_id: str = "
     width = least_words // 2 + 1
     stretch = max(1, least_words - width + 1)
     known = docs.where(F.col(doc_id).isNotNull()).select(
-        F.col(doc_id).alias("doc_id"), F.length(text).alias("size"), F.col(text).alias("text"))
+        F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
     marked = shared_checkpoint(map_texts(known, lambda: _marked(width, stretch), "digest array<bigint>"))
     placed = marked.select("doc_id", F.explode("digest").alias("digest"))
     shared = (placed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
@@ -162,17 +169,20 @@ def repeated_passages(docs: DataFrame, *, least_words: int = 30, doc_id: str = "
         F.collect_set(F.when(F.col("first") < F.col("doc_id"), F.col("digest"))).alias("earlier"),
         F.collect_set(F.when(F.col("last") > F.col("doc_id"), F.col("digest"))).alias("later"))
     around = shared_checkpoint(
-        known.where("size > 0").join(places, "doc_id").select("doc_id", "size", "text", "earlier", "later")
-        .mapInArrow(_around(width, stretch), "doc_id bigint, size int, held array<bigint>, digest array<bigint>, "
-                    "start array<int>, end array<int>, since array<int>, until array<int>"))
+        known.where("text != ''").join(places, "doc_id").select("doc_id", "text_key", "text", "earlier", "later")
+        .mapInArrow(_around(width, stretch), "doc_id bigint, text_key bigint, held array<bigint>, "
+                    "digest array<bigint>, place array<bigint>, words array<bigint>"))
     repeated = around.select("doc_id", F.explode("held").alias("digest")).groupBy("digest").agg(
         F.min("doc_id").alias("first"))
-    compared = around.select("doc_id", "size", F.inline(F.arrays_zip("digest", "start", "end", "since", "until")))
-    repeats = compared.join(repeated, "digest").where("first < doc_id")
-    by_document = repeats.groupBy("doc_id", "size").agg(
+    compared = around.select("doc_id", "text_key", F.inline(F.arrays_zip("digest", "place", "words")))
+    repeats = compared.join(repeated, "digest").where("first < doc_id").select(
+        "doc_id", "text_key", "first", *[part.cast("int").alias(name) for name, part in {
+            "start": F.shiftright("place", 32), "end": F.col("place").bitwiseAND(F.lit((1 << 32) - 1)),
+            "since": F.shiftright("words", 32), "until": F.col("words").bitwiseAND(F.lit((1 << 32) - 1))}.items()])
+    by_document = repeats.groupBy("doc_id", "text_key").agg(
         F.array_sort(F.collect_set(F.struct("start", "end", "since", "until", "first"))).alias("repeats"))
     return by_document.mapInArrow(
-        _runs(least_words), "doc_id bigint, size int, passages "
+        _runs(least_words), "doc_id bigint, text_key bigint, passages "
         "array<struct<start:int,end:int,n_words:int,kept_in:array<bigint>>>").where("size(passages) > 0")
 
 
@@ -180,15 +190,15 @@ def drop_repeated_passages(docs: DataFrame, *, least_words: int = 30, doc_id: st
                            text: str = "text") -> DataFrame:
     """``docs`` without the passages that documents with smaller ids hold."""
     found = repeated_passages(docs, least_words=least_words, doc_id=doc_id, text=text)
-    # what stands between the passages
+    # what stands between the passages; the last gap has no end
     gaps = F.zip_with(
         F.concat(F.array(F.lit(0)), F.col("passages.end")),
-        F.concat(F.col("passages.start"), F.array("size")),
+        F.concat(F.col("passages.start"), F.array(F.lit((1 << 31) - 1))),
         lambda a, b: F.struct(a.alias("start"), b.alias("end")))
-    found = found.select(F.col("doc_id").alias("__id"), F.col("size").alias("__size"), gaps.alias("__gaps"))
+    found = found.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), gaps.alias("__gaps"))
     kept = F.array_join(F.transform(
         "__gaps", lambda g: F.substr(text, g["start"] + 1, g["end"] - g["start"])), "")
-    joined = docs.join(found, (F.col(doc_id) == F.col("__id")) & (F.length(text) == F.col("__size")), "left")
+    joined = docs.join(found, (F.col(doc_id) == F.col("__id")) & (F.xxhash64(text) == F.col("__key")), "left")
     return joined.withColumn(text, F.when(F.col("__gaps").isNull(), F.col(text)).otherwise(kept)).select(
         *docs.columns)
 
