@@ -110,8 +110,9 @@ def _around(width: int, stretch: int):
                 for i in np.flatnonzero(np.diff(places) <= width).tolist():
                     asked[places[i] + 1: places[i + 1]] = False
                 _, start, end, since, until = found
-                # two numbers in one, as many grams are compared
-                for column, values in zip(columns, (digest, start << 32 | end, since << 32 | until)):
+                # many grams are compared, so a place and its length share a number
+                packed = digest, end - start << 32 | start, until - since << 32 | since
+                for column, values in zip(columns, packed):
                     column.append(values[asked])
             kind = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -174,11 +175,17 @@ def repeated_passages(docs: DataFrame, *, least_words: int = 30, doc_id: str = "
                     "digest array<bigint>, place array<bigint>, words array<bigint>"))
     repeated = around.select("doc_id", F.explode("held").alias("digest")).groupBy("digest").agg(
         F.min("doc_id").alias("first"))
-    compared = around.select("doc_id", "text_key", F.inline(F.arrays_zip("digest", "place", "words")))
-    repeats = compared.join(repeated, "digest").where("first < doc_id").select(
-        "doc_id", "text_key", "first", *[part.cast("int").alias(name) for name, part in {
-            "start": F.shiftright("place", 32), "end": F.col("place").bitwiseAND(F.lit((1 << 32) - 1)),
-            "since": F.shiftright("words", 32), "until": F.col("words").bitwiseAND(F.lit((1 << 32) - 1))}.items()])
+    around = around.withColumn("row", F.monotonically_increasing_id())
+    texts = around.select("row", "doc_id", "text_key")
+    compared = around.select("row", F.inline(F.arrays_zip("digest", "place", "words")))
+    found = compared.join(repeated, "digest").join(texts, "row").where("first < doc_id")
+
+    def unpacked(column: str, start: str, end: str) -> list:
+        low = F.col(column).bitwiseAND(F.lit((1 << 32) - 1))
+        return [low.cast("int").alias(start), (low + F.shiftright(column, 32)).cast("int").alias(end)]
+
+    repeats = found.select("doc_id", "text_key", "first", *unpacked("place", "start", "end"),
+                           *unpacked("words", "since", "until"))
     by_document = repeats.groupBy("doc_id", "text_key").agg(
         F.array_sort(F.collect_set(F.struct("start", "end", "since", "until", "first"))).alias("repeats"))
     return by_document.mapInArrow(
