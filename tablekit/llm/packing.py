@@ -75,10 +75,20 @@ def fillings(counts: np.ndarray, space: int, most: int) -> list[tuple[int, ...]]
     if not len(sizes):
         return [()]
 
+    # a bit for each size that is left, from the smallest up and from the largest down
+    bits = lambda left: int.from_bytes(np.packbits(left > 0, bitorder="little").tobytes(), "little")
+    up, down, last = bits(counts), bits(counts[::-1]), len(counts) - 1
+
     def pairs(total: int, first: int) -> list[tuple[int, int]]:
-        big = sizes[(sizes <= min(first, total)) & (2 * sizes >= total)]
-        fits = big[(counts[total - big] > 0) & ((2 * big > total) | (counts[big] > 1))]
-        return [(int(b), total - int(b)) for b in fits[:most] if b < total]
+        half, found = (total + 1) // 2, []
+        both = up & (down >> (last - total)) & ((1 << (min(first, total - 1) + 1)) - 1)
+        both = both >> half << half
+        while both and len(found) < most:
+            big = both.bit_length() - 1
+            both ^= 1 << big
+            if 2 * big > total or counts[big] > 1:
+                found.append((big, total - big))
+        return found
 
     exact: list[tuple[int, ...]] = list(pairs(space, space))
     for first in sizes.tolist():
@@ -101,7 +111,7 @@ def fillings(counts: np.ndarray, space: int, most: int) -> list[tuple[int, ...]]
 
 
 def complete_bins(counts: np.ndarray, capacity: int, *, branches: int = 2,
-                  nodes: int = 3_000) -> Plan:
+                  nodes: int = 20_000) -> Plan:
     """The best plan found in ``nodes`` steps of branch and bound; fewer if a
     plan meets the lower bound. ``counts[n]`` documents have length ``n``."""
     best = best_fit(counts, capacity)
