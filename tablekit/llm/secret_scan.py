@@ -64,11 +64,12 @@ def scanner(ranks: bytes, max_chars_per_token: float) -> Callable[[str], list[tu
         if "AKIA" in text:
             spans += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text)]
         spans += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
-        covered = sorted(spans)
+        covered, reach, at = sorted(spans), 0, 0
         for m in CANDIDATE.finditer(text):
-            if any(start < m.end() and m.start() < end for start, end, _ in covered):
-                continue
-            if is_random(m[0]):
+            # the farthest end of all spans that start before this string ends
+            while at < len(covered) and covered[at][0] < m.end():
+                reach, at = max(reach, covered[at][1]), at + 1
+            if reach <= m.start() and is_random(m[0]):
                 spans.append((m.start(), m.end(), "random"))
         return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
