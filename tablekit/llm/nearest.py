@@ -34,20 +34,26 @@ def _scores(queries: np.ndarray, data: np.ndarray) -> np.ndarray:
 
 
 def local_top_k(queries: pd.DataFrame, data: pd.DataFrame, k: int, width: int) -> pd.DataFrame:
-    """The ``k`` best rows of ``data`` for each of ``queries``, ties to the
-    smaller id, leaving out rows with the query's own id."""
+    """The ``k`` best ids of ``data`` for each of the different ``queries``, ties
+    to the smaller id, leaving out the query's own. An id with several rows
+    counts by its best one."""
     data = data.sort_values("id", kind="stable")
-    ids, vectors, found = data["id"].to_numpy(), _stacked(data["packed"], width), []
-    for start in range(0, len(queries), 64):
+    queries = queries.drop_duplicates(["query_id", "query_key"])
+    vectors, found = _stacked(data["packed"], width), []
+    ids, first = np.unique(data["id"].to_numpy(), return_index=True)
+    for start in range(0, len(queries) if len(ids) else 0, 64):
         part = queries.iloc[start: start + 64]
-        for query, scores in zip(part["query_id"], _scores(_stacked(part["query"], width), vectors)):
+        products = _scores(_stacked(part["query"], width), vectors)
+        if len(ids) < len(vectors):
+            products = np.maximum.reduceat(products, first, axis=1)
+        for query, key, scores in zip(part["query_id"], part["query_key"], products):
             rows = np.flatnonzero(ids != query)
             if len(rows) > k:
                 own = scores[rows]
                 rows = rows[own >= np.partition(own, len(own) - k)[len(own) - k]]
             rows = rows[np.argsort(-scores[rows], kind="stable")[:k]]
-            found += [(query, ids[r], scores[r]) for r in rows]
-    return pd.DataFrame(found, columns=["query_id", "id", "score"]).astype(np.int64)
+            found += [(query, key, ids[r], scores[r]) for r in rows]
+    return pd.DataFrame(found, columns=["query_id", "query_key", "id", "score"]).astype(np.int64)
 
 
 def _located(vectors: DataFrame, pivots: np.ndarray, longest: float) -> DataFrame:
@@ -87,6 +93,8 @@ def top_k_products(vectors: DataFrame, is_query: Column, k: int, *, pivots: int
     ``vectors`` has ``id`` (bigint) and ``vector`` (array of bigint, without
     nulls); ``is_query`` marks queries by ``id``. Rows with a null id or vector
     take no part, and rows with the query's own id are no candidates for it.
+    Equal rows count once. Where an id has several vectors, each is a query of its
+    own, and as a neighbour the id counts once, by its best vector.
     Shorter vectors count as padded with zeros. A group of queries meets data
     in shares of about ``rows_per_task`` rows, so equal vectors never gather.
     """
@@ -106,8 +114,11 @@ def top_k_products(vectors: DataFrame, is_query: Column, k: int, *, pivots: int
 
     # bounds per cell, from at most `pivots` summary rows
     size, radius = np.zeros(len(centre)), np.zeros(len(centre))
-    for cell, count, far in located.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
-        size[cell], radius[cell] = count, far
+    for cell, far in located.groupBy("cell").agg(F.max("distance")).collect():
+        radius[cell] = far
+    once = located.groupBy("id").agg(F.min("cell").alias("cell"))  # an id is one neighbour
+    for cell, count in once.groupBy("cell").count().collect():
+        size[cell] = count
     asked = (located.where(is_query).groupBy("query_cell")
              .agg(F.count("*"), F.max("query_distance")).orderBy("query_cell").collect())
     between = np.linalg.norm(centre[:, None] - centre[None], axis=2)
@@ -139,12 +150,12 @@ def top_k_products(vectors: DataFrame, is_query: Column, k: int, *, pivots: int
     queries = (located.where(is_query).join(F.broadcast(group_of), "query_cell")
                .select("group", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"),
                        every(tasks).alias("share"), F.col("id").alias("query_id"),
-                       F.col("packed").alias("query")))
+                       F.xxhash64("packed").alias("query_key"), F.col("packed").alias("query")))
     keys = ["group", "block", "share"]
     found = queries.groupBy(*keys).cogroup(
         data.withColumn("block", every(blocks)).groupBy(*keys)).applyInPandas(
-        lambda q, d: local_top_k(q, d, k, width), "query_id bigint, id bigint, score bigint")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+        lambda q, d: local_top_k(q, d, k, width), "query_id bigint, query_key bigint, id bigint, score bigint")
+    best = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "id", "score"))
 
