@@ -81,7 +81,8 @@ def with_next(docs: DataFrame, doc_id: str, text: str, ranges: int = 64,
               rows_per_bucket: int = 500) -> DataFrame:
     """``docs`` (``doc_id``, ``text`` and ``print_key``, a hash of the text)
     with ``next_id``, ``next_key`` and ``next_text`` of the following document
-    in descending order of id; the first follows the last.
+    in descending order of id; the first follows the last. ``bucket`` and
+    ``place`` number the rows, equal ones included.
 
     Ids are cut into buckets of about equal size at approximate quantiles, the
     first document of each bucket is copied to the end of the one before, and
@@ -119,7 +120,7 @@ def with_next(docs: DataFrame, doc_id: str, text: str, ranges: int = 64,
     order = Window.partitionBy("bucket").orderBy("copy", F.desc(doc_id), F.desc("print_key"))
     ahead = lambda c: F.lead(c).over(order)
     return spread.select(
-        doc_id, text, "print_key", "copy", ahead(doc_id).alias("next_id"),
+        doc_id, text, "print_key", "copy", "bucket", F.row_number().over(order).alias("place"), ahead(doc_id).alias("next_id"),
         ahead("print_key").alias("next_key"), ahead(text).alias("next_text")).where("copy = 0")
 
 
@@ -132,14 +133,15 @@ def edit_likeness(docs: DataFrame, *, radius: int = 3, doc_id: str = "doc_id",
     ``edited_fingerprint`` (16 hex digits), ``near_edited`` and ``near_next``
     (share of bits equal to the edited copy's and the next document's), and
     ``has_near``: whether a different fingerprint lies within ``radius`` bits.
-    Null texts count as empty; ids may repeat or be null.
+    Null texts count as empty; ids may repeat or be null, and every row, also one
+    that repeats another, has a row in the result.
     """
     plain = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     placed = with_next(plain.withColumn("print_key", F.xxhash64("text")), "doc_id", "text")
     size, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), size - half),
                       F.substr("next_text", F.lit(1), half))
-    keys = ["doc_id", "print_key", "next_id", "next_key", "n_chars", "edited_sha256"]
+    keys = ["bucket", "place", "doc_id", "print_key", "next_id", "next_key", "n_chars", "edited_sha256"]
     both = (placed.withColumn("edited", edited)
             .withColumns({"n_chars": size.cast("bigint"), "edited_sha256": F.sha2("edited", 256)})
             .select(*keys, F.posexplode(F.array("text", "edited")).alias("side", "body")))
