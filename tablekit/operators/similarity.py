@@ -74,10 +74,16 @@ def nearest_texts(texts: DataFrame, candidates: DataFrame, text: str, candidate:
     left = texts.select(text).where(F.col(text).isNotNull()).distinct().withColumn("_left", plain(text))
     right = candidates.select(candidate).where(F.col(candidate).isNotNull()).distinct().withColumn(
         "_right", plain(candidate))
-    keyed = left.select("_left").distinct().withColumn(
-        "_key", F.explode(_match_keys(F.col("_left"), distance, True)))
-    met = keyed.join(right.select("_right").distinct().withColumn(
-        "_key", F.explode(_match_keys(F.col("_right"), distance, False))), "_key")
+    # A text has hundreds of keys: texts are dealt to many tasks before they are
+    # made, and the keys, far larger than the texts, are never broadcast.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def keyed(side: DataFrame, name: str, probing: bool) -> DataFrame:
+        dealt = side.select(name).repartition(tasks, name).distinct()
+        keys = dealt.select(name, F.explode(_match_keys(F.col(name), distance, probing)).alias("_key"))
+        return keys.select(name, F.xxhash64("_key").alias("_key"))
+
+    met = keyed(left, "_left", True).hint("merge").join(keyed(right, "_right", False), "_key")
     apart = met.select("_left", "_right").distinct().withColumn(
         "distance", F.levenshtein("_left", "_right", distance)).where("distance >= 0")
     nearest = apart.groupBy("_left").agg(F.min("distance").alias("distance"))

@@ -48,6 +48,15 @@ def test_nearest_texts_are_those_of_a_full_comparison(spark, distance):
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_keys_of_texts_are_made_in_many_tasks_and_never_broadcast(spark, capsys):
+    names = spark.createDataFrame([("anna",), ("hanna",)], "name string")
+    nearest_texts(names, names.withColumnRenamed("name", "other"), "name", "other").explain()
+    plan = capsys.readouterr().out.splitlines()
+    assert sum("REPARTITION_BY_NUM" in line for line in plan) >= 2
+    assert [line for line in plan if "Join" in line and "_key" in line]
+    assert all("SortMergeJoin" in line for line in plan if "Join" in line and "_key" in line)
+
+
 @pytest.mark.parametrize("before", [True, False])
 def test_running_max_equals_one_ordered_pass(spark, before):
     rng = random.Random(3)
