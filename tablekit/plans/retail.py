@@ -185,6 +185,13 @@ INVOICE_DISTINCT_PROFILE_SQL = "SELECT " + ", ".join(
 ) + " FROM invoice_lines"
 
 
+def _equal_together(lines: DataFrame) -> DataFrame:
+    """``lines`` with equal ones in one partition. Few lines repeat, so grouping
+    them before the shuffle would only fill memory and spill. The price is left
+    out because grouping changes it (-0.0 to 0.0), which would shuffle again."""
+    return lines.repartition(*[c for c in INVOICE_COLUMNS if c != "price"])
+
+
 def repeated_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
     """Rows occurring at least twice with all eight columns equal (NULL equal
     to NULL), with their number of copies."""
@@ -200,7 +207,7 @@ REPEATED_INVOICE_LINES_SQL = (
 
 def distinct_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
     """One copy of every distinct raw row."""
-    return _lines(spark, root).distinct()
+    return _equal_together(_lines(spark, root)).distinct()
 
 
 DISTINCT_INVOICE_LINES_SQL = "SELECT DISTINCT * FROM invoice_lines"

@@ -36,6 +36,14 @@ def test_repeated_and_distinct_lines(spark, root):
     assert retail.distinct_invoice_lines(spark, root).count() == 7
 
 
+def test_lines_are_shuffled_once_and_grouped_after_it(spark, root, capsys):
+    for report in (retail.distinct_invoice_lines,):
+        report(spark, root).explain()
+        plan = capsys.readouterr().out
+        assert plan.count("Exchange") == 1
+        assert "Aggregate" not in plan[plan.index("Exchange"):]
+
+
 def test_description_variants(spark, root):
     assert rows(retail.stock_description_variants(spark, root), "stock_code", "description", "lines") == [
         ("mug", "RED MUG ", 1), ("mug", "RED MUG", 2)]
