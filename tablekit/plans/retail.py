@@ -195,7 +195,7 @@ def _equal_together(lines: DataFrame) -> DataFrame:
 def repeated_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
     """Rows occurring at least twice with all eight columns equal (NULL equal
     to NULL), with their number of copies."""
-    counted = _lines(spark, root).groupBy(*INVOICE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    counted = _equal_together(_lines(spark, root)).groupBy(*INVOICE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") >= 2)
 
 

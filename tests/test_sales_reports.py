@@ -37,7 +37,7 @@ def test_repeated_and_distinct_lines(spark, root):
 
 
 def test_lines_are_shuffled_once_and_grouped_after_it(spark, root, capsys):
-    for report in (retail.distinct_invoice_lines,):
+    for report in (retail.repeated_invoice_lines, retail.distinct_invoice_lines):
         report(spark, root).explain()
         plan = capsys.readouterr().out
         assert plan.count("Exchange") == 1
