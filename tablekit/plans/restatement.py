@@ -69,7 +69,8 @@ def load_delivery(spark: SparkSession, table: str, delivery: dt.date, lines: Dat
     others = _stored(spark, table, log, touched).where(F.col("delivery") != delivery)
     folder = f"load={uuid.uuid4().hex}"
     path = f"{table}/rows/{folder}"
-    others.unionByName(fresh).write.partitionBy("month").parquet(path)
+    # a month is written anew for every delivery that touches it, so its files are packed tightly
+    others.unionByName(fresh).write.option("compression", "zstd").partitionBy("month").parquet(path)
     written = spark.read.schema(STORED_SCHEMA).parquet(path).groupBy("month").count().collect()
     held = {month: n for month, n in written}
     version = 1 + max((e.version for e in log), default=0)

@@ -2,7 +2,9 @@
 for the test."""
 
 import datetime as dt
+import glob
 
+import pyarrow.parquet as pq
 import pytest
 
 from tablekit.plans.restatement import load_delivery, sales_restatement
@@ -54,5 +56,11 @@ def test_only_months_of_the_delivery_are_written(load, spark, scratch):
     assert sorted(r.month for r in written) == [JANUARY, FEBRUARY]
 
 
+def test_stored_months_are_packed_tightly(load, scratch):
+    load(JANUARY, ("1", 2, "1/5/2011 9:00", 7, "K"))
+    files = glob.glob(f"{scratch}/rows/load=*/month=*/*.parquet")
+    assert [pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files] == ["ZSTD"]
+
+
 def test_nothing_loaded(spark, scratch):
     assert sales_restatement(spark, scratch).count() == 0
