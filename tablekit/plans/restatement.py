@@ -18,6 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tablekit.functions.scalar import growth_rate, money
 from tablekit.plans.retail import clean_condition, with_day_and_amount
+from tablekit.sources.files import append_parts
 from tablekit.sources.tables import INVOICE_COLUMNS, INVOICE_LINES_SCHEMA
 
 LOG_SCHEMA = "version long, month date, delivery date, folder string, lines long"
@@ -70,7 +71,7 @@ def load_delivery(spark: SparkSession, table: str, delivery: dt.date, lines: Dat
     folder = f"load={uuid.uuid4().hex}"
     path = f"{table}/rows/{folder}"
     # a month is written anew for every delivery that touches it, so its files are packed tightly
-    others.unionByName(fresh).write.option("compression", "zstd").partitionBy("month").parquet(path)
+    append_parts(others.unionByName(fresh), path, "month")
     written = spark.read.schema(STORED_SCHEMA).parquet(path).groupBy("month").count().collect()
     held = {month: n for month, n in written}
     version = 1 + max((e.version for e in log), default=0)

@@ -66,6 +66,33 @@ def test_read_csv_uses_header_names_not_positions(spark, scratch):
     assert back.first().asDict() == {"hero_id": 1, "name": "Zed"}
 
 
+def test_parts_are_written_while_rows_still_come(spark, tmp_path):
+    path = f"{tmp_path}/parts"
+
+    def run(batches):
+        import glob
+        import time
+
+        import pyarrow as pa
+
+        rows = 30_000
+        for _ in batches:
+            for _ in range(10):  # more than the buffers between a worker and its task hold
+                yield pa.RecordBatch.from_pydict({"part": [i % 3 for i in range(rows)], "begun": [True] * rows})
+            until = time.monotonic() + 20
+            while not (files := glob.glob(f"{path}/**/part=*/*.parquet", recursive=True)) and time.monotonic() < until:
+                time.sleep(0.1)
+            yield pa.RecordBatch.from_pydict({"part": [3], "begun": [bool(files)]})
+
+    limit = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    files.append_parts(spark.range(1, numPartitions=1).mapInArrow(run, "part bigint, begun boolean"), path, "part")
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == limit
+    back = spark.read.parquet(path)
+    assert {r["part"]: r["count"] for r in back.groupBy("part").count().collect()} == {
+        0: 100_000, 1: 100_000, 2: 100_000, 3: 1}
+    assert back.where("part = 3").first().begun
+
+
 def test_literal_table(spark):
     bands = literal_table(spark, [(0.0, 1.0, "a")], "lo double, hi double, label string")
     assert bands.first().label == "a"
