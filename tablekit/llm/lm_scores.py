@@ -132,7 +132,11 @@ def _train(docs: DataFrame, frequent, start: dict[str, np.ndarray], trainers: in
             own = {k: v.copy() for k, v in held.value.items()}
             past, seen = {k: np.zeros_like(v) for k, v in own.items()}, 0
             for batch in batches:
-                texts = [np.array(w, np.int32) for w in batch.column(0).to_pylist()]
+                if not batch.num_rows:
+                    continue
+                edges = batch.column(0).offsets.to_numpy()
+                words = batch.column(0).flatten().to_numpy().astype(np.int32)
+                texts = np.split(words, edges[1:-1] - edges[0])
                 gru.train(own, texts, past)
                 seen += sum(map(len, texts)) + len(texts)
             if seen:
